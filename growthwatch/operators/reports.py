@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.functions import alert_line, message_body
+from growthwatch.operators.joins import small_side
 
 DIGEST_ORDER = "period ASC NULLS FIRST, company_id ASC"
 
@@ -55,10 +56,10 @@ def address(messages: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFram
     """Attach sender, recipients and subject from the route of each message's metric.
 
     Returns (addressed messages, messages whose metric has no route). The
-    route table holds one row per monitored metric, a handful of rows, so
-    it is broadcast.
+    route table holds one row per monitored metric, so it is broadcast after
+    its size is checked.
     """
-    r = F.broadcast(routes.select("metric", "sender", "recipients", "subject"))
+    r = small_side(routes.select("metric", "sender", "recipients", "subject"))
     addressed = messages.join(r, "metric")
     unrouted = messages.join(r, "metric", "left_anti").withColumn("reason", F.lit("no_route"))
     return addressed, unrouted

@@ -35,8 +35,11 @@ def write_partition(df: DataFrame, base: str, partition: dict[str, str]) -> str:
     return path
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet folder, or an empty frame of ``schema`` if nothing is there yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a Parquet folder, or an empty frame of ``schema`` if nothing is there yet.
+
+    ``schema`` is a StructType or a DDL string such as ``"id bigint, v string"``.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
