@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthwatch.jobs.params import NOVEMBER_2026, Tables
+from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators import measures
 from growthwatch.operators.companies import orphan_rows
 from growthwatch.schemas import MONEY
-from growthwatch.session import job_dir
 from growthwatch.sources.sinks import export_delimited
 
 P = NOVEMBER_2026
@@ -76,7 +75,7 @@ def sales_invoice_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company 1's 2025 sale lines, exported with a header (nothing when empty)."""
     t = Tables(spark, data_dir)
     listing = measures.sales_lines(t.sale, t.company, LISTING_COMPANY, LISTING_START, LISTING_END)
-    export_delimited(listing, job_dir(spark, "sales_invoice_listing", "export"))
+    export_delimited(listing, output_dir(spark, "sales_invoice_listing", data_dir, "export"))
     return listing.withColumn("amount", F.col("amount").cast(MONEY))
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.jobs.params import NOVEMBER_2026, Tables
+from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators.analytics import backfill_rows, monthly_series, rerun_traces
 from growthwatch.operators.compare import compare
 from growthwatch.operators.history import as_history, attach_baselines, baselines, history_before, snapshot_pick
-from growthwatch.session import job_dir
 
 P = NOVEMBER_2026
 # The span a purchases history is rebuilt for: all months before the
@@ -69,7 +68,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the purchases history from the facts and store it partitioned by metric."""
     t = Tables(spark, data_dir)
     rows = backfill_rows(monthly_series(t.purchase, t.company), t.company, "purchases", BACKFILL_START, BACKFILL_END)
-    path = job_dir(spark, "history_backfill", "history")
+    path = output_dir(spark, "history_backfill", data_dir, "history")
     rows.write.mode("overwrite").partitionBy("metric").parquet(path)
     stored = spark.read.parquet(path).where(F.col("metric") == "purchases")
     return stored.select("metric", "company_id", "tax_id", "period", "value", "snapshot_ts")

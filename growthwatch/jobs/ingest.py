@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthwatch.jobs.params import output_dir
 from growthwatch.plans.ingest import ingest
-from growthwatch.session import job_dir
 
 
 def erp_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store every input table; rows in, valid and rejected per table."""
-    return ingest(spark, data_dir, job_dir(spark, "erp_ingest"))
+    return ingest(spark, data_dir, output_dir(spark, "erp_ingest", data_dir))

@@ -73,7 +73,7 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(spark, data_dir, job: str, metrics, **settings):
     t = Tables(spark, data_dir)
-    paths = paths_for(spark, job)
+    paths = paths_for(spark, job, data_dir)
     s = MonitorSettings(run_id=P.run_id, run_ts=P.run_ts, metrics=tuple(metrics), threshold=P.threshold, **settings)
     history = full_history(spark, t.snapshot, paths)
     return run_monitor(spark, t.measures(metrics, P), history, s, paths, routes=t.alert_route, registry=t.registry)

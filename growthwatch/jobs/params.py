@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
@@ -101,6 +102,17 @@ class Tables:
         return out
 
 
-def paths_for(spark: SparkSession, job: str) -> MonitorPaths:
-    """The output folder of one job below the shared folder."""
-    return MonitorPaths(job_dir(spark, job))
+def output_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
+    """The output folder of one job run over the tables of ``data_dir``.
+
+    Outputs (and streaming checkpoints) belong to one source, so the folder
+    is keyed by the job and a digest of the input folder: running a job again
+    on the same input replays it in place, on other input it starts fresh.
+    """
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, job, f"source={source}", *parts)
+
+
+def paths_for(spark: SparkSession, job: str, data_dir: str) -> MonitorPaths:
+    """The monitor output folders of one job over ``data_dir``."""
+    return MonitorPaths(output_dir(spark, job, data_dir))

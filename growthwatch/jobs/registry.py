@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables
+from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators import registry as reg
 from growthwatch.operators.analytics import coverage
 from growthwatch.operators.companies import linked_groups, shared_tax_ids as shared
 from growthwatch.plans.registry_sync import EXTRACT_COLUMNS, SyncPaths, export_extract, sync_registry
 from growthwatch.schemas import REGISTRY
-from growthwatch.session import job_dir
 from growthwatch.sources.sinks import publish_version, read_delimited, read_version
 
 P = NOVEMBER_2026
@@ -27,7 +26,7 @@ def active_companies_with_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def company_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the active-company extract with a header; return what the file holds."""
-    path = job_dir(spark, "company_extract_export", "export")
+    path = output_dir(spark, "company_extract_export", data_dir, "export")
     written = export_extract(_extract(Tables(spark, data_dir)), path)
     schema = ", ".join(f"{c} string" for c in EXTRACT_COLUMNS)
     if not written:
@@ -55,7 +54,7 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deduplicated rows into the registry and publish it as a new version."""
     t = Tables(spark, data_dir)
     merged = reg.upsert(t.registry, _deduped(t))
-    base = job_dir(spark, "registry_upsert", "registry")
+    base = output_dir(spark, "registry_upsert", data_dir, "registry")
     publish_version(merged, base, P.run_id)
     return read_version(spark, base, P.run_id, REGISTRY.schema)
 
@@ -75,7 +74,7 @@ def registry_stale_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full sync: export the extract, merge into the registry, publish the new version."""
     t = Tables(spark, data_dir)
-    paths = SyncPaths(job_dir(spark, "registry_sync"))
+    paths = SyncPaths(output_dir(spark, "registry_sync", data_dir))
     return sync_registry(spark, t.company, t.municipality, t.federal_unit, t.registry, paths, P.run_id)
 
 
