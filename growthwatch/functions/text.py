@@ -65,6 +65,24 @@ def alert_line(
     )
 
 
+def audit_line() -> Column:
+    """One readable audit line per comparison row: tax id, first, previous and
+    current values, both growths as percent text, and the status."""
+    def text(c: Column) -> Column:
+        return F.coalesce(c.cast("string"), F.lit("-"))
+
+    return F.concat_ws(
+        " | ",
+        text(F.col("tax_id")),
+        F.concat(F.lit("first "), text(F.col("first_value"))),
+        F.concat(F.lit("previous "), text(F.col("prev_value"))),
+        F.concat(F.lit("current "), text(F.col("value"))),
+        F.concat(F.lit("vs first "), text(percent_text("growth_first"))),
+        F.concat(F.lit("vs previous "), text(percent_text("growth_prev"))),
+        F.col("status"),
+    )
+
+
 def _header_row() -> str:
     cells = "".join(f"<th>{h}</th>" for h in LINE_HEADERS)
     return f"<tr>{cells}</tr>"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators import registry as reg
 from growthwatch.operators.analytics import coverage
-from growthwatch.operators.companies import linked_groups, shared_tax_ids as shared
+from growthwatch.operators.companies import linked_groups, shared_tax_ids as shared, tax_id_format_issues as format_issues
 from growthwatch.plans.registry_sync import EXTRACT_COLUMNS, SyncPaths, export_extract, sync_registry
 from growthwatch.schemas import REGISTRY
 from growthwatch.sources.sinks import publish_version, read_delimited, read_version
@@ -93,3 +93,9 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return coverage(t.measures(METRICS, P), t.registry)
 
+
+
+def tax_id_format_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose tax id carries punctuation or blanks, and where its other forms are stored."""
+    t = Tables(spark, data_dir)
+    return format_issues(t.company, t.registry, t.snapshot)

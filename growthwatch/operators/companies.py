@@ -59,3 +59,53 @@ def orphan_rows(company: DataFrame, **facts: DataFrame) -> DataFrame:
         )
         out = orphans if out is None else out.unionByName(orphans)
     return out
+
+
+def tax_id_format_issues(company: DataFrame, registry: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Companies whose tax id is not a bare digit string, and where its other forms live.
+
+    A tax id typed with punctuation or blanks never equals its digit form as
+    exact text, so such a company misses history and registry entries that
+    were stored in another form. For each such company: its digit form,
+    whether the registry and the history hold the tax id exactly, and whether
+    they hold another text with the same digits. Registry and history keys
+    are reduced to distinct (text, digits) pairs before the joins, so the
+    size of the history does not reach the join.
+    """
+    odd = company.where(F.col("tax_id").isNotNull() & (F.col("tax_id") != digits_only("tax_id"))).select(
+        "company_id", "tax_id", digits_only("tax_id").alias("digits")
+    )
+
+    def forms(df: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
+        keys = df.where(F.col("tax_id").isNotNull()).select("tax_id").distinct()
+        exact = keys.withColumn(f"{prefix}_exact", F.lit(True))
+        by_digits = keys.groupBy(digits_only("tax_id").alias("digits")).agg(
+            F.count(F.lit(1)).alias(f"_{prefix}_texts")
+        )
+        return exact, by_digits
+
+    reg_exact, reg_digits = forms(registry, "registry")
+    hist_exact, hist_digits = forms(snapshot, "history")
+    joined = (
+        odd.join(reg_exact, "tax_id", "left")
+        .join(hist_exact, "tax_id", "left")
+        .join(reg_digits, "digits", "left")
+        .join(hist_digits, "digits", "left")
+    )
+
+    def other_form(prefix: str) -> F.Column:
+        # Distinct texts with these digits, less the company's own text when
+        # it is one of them: anything left is another form.
+        texts = F.coalesce(F.col(f"_{prefix}_texts"), F.lit(0))
+        own = F.when(F.col(f"{prefix}_exact").isNotNull(), 1).otherwise(0)
+        return (texts - own) > 0
+
+    return joined.select(
+        "company_id",
+        "tax_id",
+        "digits",
+        F.coalesce(F.col("registry_exact"), F.lit(False)).alias("registry_exact"),
+        other_form("registry").alias("registry_other_form"),
+        F.coalesce(F.col("history_exact"), F.lit(False)).alias("history_exact"),
+        other_form("history").alias("history_other_form"),
+    )

@@ -28,15 +28,14 @@ re-sends (replacing) its messages on replay and then stores its snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from growthwatch.functions import ntz
+from growthwatch.functions import audit_line, ntz
 from growthwatch.operators.compare import DEFAULT_THRESHOLD, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
 from growthwatch.operators.reports import address, alert_rows, digests, page_count, per_alert_messages
@@ -90,7 +89,7 @@ class MonitorResult:
     messages: DataFrame
     persisted: DataFrame | None = None
     rejects: DataFrame | None = None
-    extra: dict = field(default_factory=dict)
+    counts: dict = field(default_factory=dict)
 
 
 def stored_history(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
@@ -105,8 +104,21 @@ def full_history(spark: SparkSession, imported: DataFrame, paths: MonitorPaths)
     return as_history(imported).unionByName(stored_history(spark, paths))
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, base: str, run_id: str) -> DataFrame:
+def _write_and_read(
+    spark: SparkSession, df: DataFrame, base: str, run_id: str, counts: dict | None = None, name: str = ""
+) -> DataFrame:
+    """Write one run partition and read it back (the lineage cut).
+
+    With ``counts``, the number of rows written is observed on the write job
+    itself (no extra pass) and stored under ``name``.
+    """
+    observation = None
+    if counts is not None:
+        observation = Observation(name or base)
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     path = write_partition(df, base, {"run_id": run_id})
+    if observation is not None:
+        counts[name] = observation.get["rows"]
     return spark.read.parquet(path).withColumn("run_id", F.lit(run_id))
 
 
@@ -126,19 +138,25 @@ def run_monitor(
     only sees rows stamped before ``run_ts`` and never its own earlier attempt.
     """
     s = settings
+    counts: dict[str, int] = {}
     seen = history_before(history, s.run_ts, exclude_run=s.run_id)
-    comparison = _write_and_read(spark, compare(measure, seen, s.threshold), paths.table("comparison"), s.run_id)
+    audited = compare(measure, seen, s.threshold).withColumn("audit", audit_line())
+    comparison = _write_and_read(spark, audited, paths.table("comparison"), s.run_id, counts, "measured")
 
-    found = _write_and_read(spark, alerts(comparison, s.rules, s.threshold), paths.table("alerts"), s.run_id)
+    found = _write_and_read(
+        spark, alerts(comparison, s.rules, s.threshold), paths.table("alerts"), s.run_id, counts, "alerts"
+    )
 
-    messages = _notify(spark, found, s, paths, routes)
-    result = MonitorResult(comparison=comparison, alerts=found, messages=messages)
+    messages = _notify(spark, found, s, paths, routes, counts)
+    result = MonitorResult(comparison=comparison, alerts=found, messages=messages, counts=counts)
     if s.persist != PERSIST_NONE:
-        result.persisted, result.rejects = _persist(spark, comparison, s, paths, registry)
+        result.persisted, result.rejects = _persist(spark, comparison, s, paths, registry, counts)
     return result
 
 
-def _notify(spark, found: DataFrame, s: MonitorSettings, paths: MonitorPaths, routes: DataFrame | None) -> DataFrame:
+def _notify(
+    spark, found: DataFrame, s: MonitorSettings, paths: MonitorPaths, routes: DataFrame | None, counts: dict
+) -> DataFrame:
     if s.notify == "none":
         return found.limit(0)
     lines = alert_rows(found.where(F.col("rule") == F.lit(VS_LAST)) if VS_LAST in s.rules else found)
@@ -147,10 +165,10 @@ def _notify(spark, found: DataFrame, s: MonitorSettings, paths: MonitorPaths, ro
     else:
         messages = digests(lines, s.run_id, page_count(lines, s.max_lines))
     if routes is None:
-        return _write_and_read(spark, messages, paths.table("outbox"), s.run_id)
+        return _write_and_read(spark, messages, paths.table("outbox"), s.run_id, counts, "messages")
     addressed, unrouted = address(messages, routes)
-    _write_and_read(spark, unrouted, paths.table("outbox_failures"), s.run_id)
-    return _write_and_read(spark, addressed, paths.table("outbox"), s.run_id)
+    _write_and_read(spark, unrouted, paths.table("outbox_failures"), s.run_id, counts, "unrouted")
+    return _write_and_read(spark, addressed, paths.table("outbox"), s.run_id, counts, "messages")
 
 
 def snapshot_rows(comparison: DataFrame, run_ts: str) -> DataFrame:
@@ -190,24 +208,25 @@ def guard_rows(rows: DataFrame, registry: DataFrame | None) -> tuple[DataFrame,
     return accepted, rejected
 
 
-def _persist(spark, comparison: DataFrame, s: MonitorSettings, paths: MonitorPaths, registry):
+def _persist(spark, comparison: DataFrame, s: MonitorSettings, paths: MonitorPaths, registry, counts: dict):
     rows = comparison
     if s.persist == PERSIST_ALERTED:
         rows = rows.where(F.col("status") == F.lit("alert"))
     if not s.seed_new:
         rows = rows.where(F.col("has_history"))
     accepted, rejected = guard_rows(rows, registry if s.guard else None)
-    rejects = _write_and_read(spark, rejected, paths.table("rejects"), s.run_id)
+    rejects = _write_and_read(spark, rejected, paths.table("rejects"), s.run_id, counts, "rejected")
     new_rows = snapshot_rows(accepted, s.run_ts)
+    stored = 0
     for metric in s.metrics:
+        observation = Observation(f"persisted_{metric}")
         write_partition(
-            new_rows.where(F.col("metric") == F.lit(metric)),
+            new_rows.where(F.col("metric") == F.lit(metric)).observe(observation, F.count(F.lit(1)).alias("rows")),
             paths.table("history"),
             {"metric": metric, "run_id": s.run_id},
         )
+        stored += observation.get["rows"]
+    counts["persisted"] = stored
     persisted = stored_history(spark, paths).where(F.col("run_id") == F.lit(s.run_id))
     return persisted, rejects
 
-
-def measured_metrics(metrics: Sequence[str]) -> tuple[str, ...]:
-    return tuple(dict.fromkeys(metrics))
