@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthwatch.operators.measures import headcount_measure, monthly_measure
+from growthwatch.operators.measures import headcount_values, monthly_values, with_company
 from growthwatch.plans.monitor import MonitorPaths
 from growthwatch.session import job_dir
 from growthwatch.sources.tables import read_table
@@ -84,22 +84,27 @@ class Tables:
     def snapshot(self) -> DataFrame:
         return self._read("snapshot")
 
-    def measure(self, metric: str, p: RunParams = NOVEMBER_2026) -> DataFrame:
-        """The monitor's measure of ``metric`` for run ``p``."""
+    def values(self, metric: str, p: RunParams = NOVEMBER_2026) -> DataFrame:
+        """Measured values of ``metric`` per company id for run ``p``."""
         if metric == "headcount":
-            return headcount_measure(self.employee, self.employee_leave, self.company, p.codes)
+            return headcount_values(self.employee, self.employee_leave, p.codes)
         if metric == "purchases":
-            return monthly_measure("purchases", self.purchase, self.company, p.start, p.end)
+            return monthly_values("purchases", self.purchase, p.start, p.end)
         if metric == "sales":
-            return monthly_measure("sales", self.sale, self.company, p.start, p.end)
+            return monthly_values("sales", self.sale, p.start, p.end)
         raise ValueError(f"unknown metric {metric}")
 
+    def measure(self, metric: str, p: RunParams = NOVEMBER_2026) -> DataFrame:
+        """The monitor's measure of ``metric`` for run ``p``."""
+        return self.measures((metric,), p)
+
     def measures(self, metrics=METRICS, p: RunParams = NOVEMBER_2026) -> DataFrame:
-        frames = [self.measure(m, p) for m in metrics]
+        """Measures of several metrics: values unioned, then one join to the company master."""
+        frames = [self.values(m, p) for m in metrics]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        return with_company(out, self.company)
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:

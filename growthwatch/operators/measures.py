@@ -83,19 +83,38 @@ def active_headcount(
     )
 
 
-def headcount_measure(employee: DataFrame, leave: DataFrame, company: DataFrame, codes=SEPARATION_CODES) -> DataFrame:
-    """Active headcount in the monitor's measure shape (no period)."""
+def headcount_values(employee: DataFrame, leave: DataFrame, codes=SEPARATION_CODES) -> DataFrame:
+    """Active headcount per company id as (metric, company_id, period, value); no period."""
     counts = active_employees(employee, leave, codes).groupBy("company_id").agg(F.count(F.lit(1)).alias("value"))
-    return counts.join(company.select("company_id", "tax_id", "name"), "company_id").select(
+    return counts.select(
         F.lit("headcount").alias("metric"),
         "company_id",
-        "tax_id",
-        "name",
         F.lit(None).cast("date").alias("period"),
         to_decimal("value").alias("value"),
     )
 
 
+def monthly_values(metric: str, fact: DataFrame, start, end) -> DataFrame:
+    """Monthly totals per company id as (metric, company_id, period, value)."""
+    return monthly_totals(fact, start, end).select(F.lit(metric).alias("metric"), "company_id", "period", "value")
+
+
+def with_company(values: DataFrame, company: DataFrame) -> DataFrame:
+    """Attach tax id and name to measured values; unknown company ids drop out.
+
+    Several metrics are unioned before this join, so the company master is
+    scanned and joined once per run whatever the number of metrics.
+    """
+    return values.join(company.select("company_id", "tax_id", "name"), "company_id").select(
+        "metric", "company_id", "tax_id", "name", "period", "value"
+    )
+
+
+def headcount_measure(employee: DataFrame, leave: DataFrame, company: DataFrame, codes=SEPARATION_CODES) -> DataFrame:
+    """Active headcount in the monitor's measure shape (no period)."""
+    return with_company(headcount_values(employee, leave, codes), company)
+
+
 def monthly_totals(fact: DataFrame, start, end) -> DataFrame:
     """Sum of ``amount`` per company and calendar month of ``doc_date`` in range.
 
@@ -112,9 +131,7 @@ def monthly_totals(fact: DataFrame, start, end) -> DataFrame:
 
 def monthly_measure(metric: str, fact: DataFrame, company: DataFrame, start, end) -> DataFrame:
     """Monthly totals of a fact table in the monitor's measure shape."""
-    return monthly_totals(fact, start, end).join(
-        company.select("company_id", "tax_id", "name"), "company_id"
-    ).select(F.lit(metric).alias("metric"), "company_id", "tax_id", "name", "period", "value")
+    return with_company(monthly_values(metric, fact, start, end), company)
 
 
 def monthly_report(fact: DataFrame, company: DataFrame, start, end, *, with_city: bool = True) -> DataFrame:
@@ -143,7 +160,7 @@ def daily_sales(sale: DataFrame, company_id: int, start, end) -> DataFrame:
     per_invoice = lines.groupBy("doc_date", "invoice_id").agg(F.sum("amount").alias("amount"))
     return (
         per_invoice.groupBy("doc_date")
-        .agg(F.count(F.lit(1)).alias("invoices"), to_decimal(F.sum("amount")).alias("amount"))
+        .agg(F.count("invoice_id").alias("invoices"), to_decimal(F.sum("amount")).alias("amount"))
         .orderBy("doc_date")
     )
 

@@ -8,6 +8,7 @@ the rows with their reason. The counts are read back from what was written.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,19 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, out_root: str) -
     return path
 
 
-def ingest(spark: SparkSession, data_dir: str, out_root: str, names: Iterable[str] | None = None) -> DataFrame:
-    """Ingest every input table; return rows in, valid and rejected per table."""
+def ingest(
+    spark: SparkSession, data_dir: str, out_root: str, names: Iterable[str] | None = None, parallel: int = 4
+) -> DataFrame:
+    """Ingest every input table; return rows in, valid and rejected per table.
+
+    The tables are independent, so their jobs are submitted from ``parallel``
+    threads and share the cluster instead of running one after another.
+    """
+    names = list(names or INPUTS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = list(pool.map(lambda n: ingest_table(spark, data_dir, n, out_root), names))
     counts = None
-    for name in names or INPUTS:
-        path = ingest_table(spark, data_dir, name, out_root)
+    for name, path in zip(names, paths):
         written = spark.read.parquet(path).groupBy().agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("quality") == "valid").alias("rows_valid"),
