@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for testing them against an independent engine.
+"""Expected SQL of the jobs, for testing them against an independent engine.
 
 Each ``<job>.sql`` file beside the job modules states, in plain SQL over the
 input tables (one view per table, named like the table), what the job of
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> its reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Job name -> its expected SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
