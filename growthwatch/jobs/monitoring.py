@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions import ntz, percent_text
-from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables, paths_for
+from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables, output_dir, paths_for
+from growthwatch.sources.sinks import write_partition
 from growthwatch.operators.compare import VS_FIRST, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
 from growthwatch.operators.reports import alert_rows, digests, page_count, run_summary as summarize
@@ -67,7 +68,10 @@ def alert_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per metric of the run listing its alerting companies."""
     found = alerts(_comparison(Tables(spark, data_dir), METRICS), (VS_LAST,), P.threshold)
-    lines = alert_rows(found)
+    # Paging needs the line count before the digest is built; writing the
+    # lines once keeps the count and the digest from recomputing the run.
+    path = write_partition(alert_rows(found), output_dir(spark, "alert_digest", data_dir, "lines"), {"run_id": P.run_id})
+    lines = spark.read.parquet(path)
     return digests(lines, P.run_id, page_count(lines, 10_000)).select("metric", "run_id", "alerts", "body")
 
 

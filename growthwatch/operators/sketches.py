@@ -42,11 +42,12 @@ def heavy_sellers(sale: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Companies holding at least ``min_share`` of all sale lines, with their share.
 
     Per-company line counts are a partial aggregate (one pass, map-side
-    combine); the grand total is a scalar subquery over the same counts, not
-    a join. At most ``1 / min_share`` companies can qualify, so the result is
-    bounded whatever the data size.
+    combine); the grand total is a scalar subquery counting rows (Parquet
+    answers it without reading any column), not a join. At most
+    ``1 / min_share`` companies can qualify, so the result is bounded
+    whatever the data size.
     """
     per = sale.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per.select(F.sum("n")).scalar()
+    total = sale.select(F.count(F.lit(1))).scalar()
     share = F.col("n").cast("double") / total.cast("double")
     return per.select("company_id", share.alias("share")).where(F.col("share") >= F.lit(min_share))
