@@ -8,7 +8,7 @@ from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators import registry as reg
 from growthwatch.operators.analytics import coverage
 from growthwatch.operators.companies import linked_groups, shared_tax_ids as shared, tax_id_format_issues as format_issues
-from growthwatch.plans.registry_sync import EXTRACT_COLUMNS, SyncPaths, export_extract, sync_registry
+from growthwatch.plans.registry_sync import EXTRACT_COLUMNS, SyncPaths, current_registry, export_extract, sync_registry
 from growthwatch.schemas import REGISTRY
 from growthwatch.sources.sinks import publish_version, read_delimited, read_version
 
@@ -75,7 +75,8 @@ def registry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full sync: export the extract, merge into the registry, publish the new version."""
     t = Tables(spark, data_dir)
     paths = SyncPaths(output_dir(spark, "registry_sync", data_dir))
-    return sync_registry(spark, t.company, t.municipality, t.federal_unit, t.registry, paths, P.run_id)
+    base = current_registry(spark, paths, P.run_id, t.registry)
+    return sync_registry(spark, t.company, t.municipality, t.federal_unit, base, paths, P.run_id)
 
 
 def shared_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.operators.registry import active_companies, conform, dedupe, upsert
 from growthwatch.schemas import REGISTRY
-from growthwatch.sources.sinks import export_delimited, publish_version, read_version
+from growthwatch.sources.sinks import export_delimited, latest_version, publish_version, read_version
 
 EXTRACT_COLUMNS = ["legal_name", "tax_id", "state_code", "city"]
 
@@ -38,6 +38,20 @@ def export_extract(extract: DataFrame, path: str) -> bool:
     return export_delimited(extract.select(*EXTRACT_COLUMNS), path)
 
 
+def current_registry(spark: SparkSession, paths: SyncPaths, version: str, imported: DataFrame) -> DataFrame:
+    """The registry a sync of ``version`` starts from.
+
+    That is the newest version published before ``version``, or the imported
+    registry when none was published yet. A replay of ``version`` therefore
+    starts from the same registry as its first attempt and never reads the
+    folder it is about to replace.
+    """
+    previous = latest_version(spark, paths.registry, before=version)
+    if previous is None:
+        return imported
+    return read_version(spark, paths.registry, previous, REGISTRY.schema)
+
+
 def sync_registry(
     spark: SparkSession,
     company: DataFrame,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -79,15 +78,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder for one job's outputs."""
     return "/".join([shared_dir(spark), "growthwatch", *parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must use the local file system."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    """Whether a local or ``file:`` path exists (other schemes: assume yes)."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(local_path(path))

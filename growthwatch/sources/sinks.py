@@ -59,13 +59,18 @@ def publish_version(df: DataFrame, base: str, version: str) -> str:
     return write_partition(df, base, {"version": version})
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Label of the newest published version below ``base``, or None."""
+def latest_version(spark: SparkSession, base: str, before: str | None = None) -> str | None:
+    """Label of the newest published version below ``base`` (older than ``before``), or None.
+
+    Only the partition folder names are read, never the data.
+    """
     try:
-        versions = spark.read.parquet(base).select("version").distinct()
+        versions = spark.read.option("basePath", base).parquet(base).select(F.col("version").cast("string").alias("v"))
     except AnalysisException:
         return None
-    row = versions.agg(F.max(F.col("version").cast("string")).alias("v")).first()
+    if before is not None:
+        versions = versions.where(F.col("v") < F.lit(before))
+    row = versions.agg(F.max("v").alias("v")).first()
     return None if row is None else row["v"]
 
 

@@ -139,3 +139,15 @@ def test_escaping_of_names(spark, scratch):
     assert "A &amp; B &lt;x&gt; " in line and "0&lt;1&gt;" in line and "100.00%" in line
     nameless = df.withColumn("name", F.lit(None).cast("string")).select(alert_line()).first()[0]
     assert "<td></td>" in nameless
+
+
+def test_stopped_run_resumes_without_duplicates(spark, scratch):
+    # First attempt stops after the outbox write (nothing persisted yet).
+    _run(spark, scratch, persist="none", guard=True)
+    assert spark.read.parquet(f"{scratch}/outbox/run_id=2026-02").count() == 1
+    # Completed twice: one message, one set of snapshots.
+    for _ in range(2):
+        done = _run(spark, scratch, persist=PERSIST_ALL, guard=True)
+    assert spark.read.parquet(f"{scratch}/outbox/run_id=2026-02").count() == 1
+    assert sorted(r["company_id"] for r in done.persisted.collect()) == [1, 2, 4]
+    assert done.counts == {"measured": 4, "alerts": 2, "unrouted": 0, "messages": 1, "rejected": 1, "persisted": 3}

@@ -77,3 +77,19 @@ def test_sync_publishes_version_and_exports_extract(spark, scratch):
     # A second sync of the same version replaces it with the same rows.
     again = sync_registry(spark, company, municipality, federal_unit, published, paths, "2026-11")
     assert_same_rows(again.collect(), EXPECTED, "replayed")
+
+
+def test_next_sync_starts_from_the_published_version(spark, scratch):
+    from growthwatch.plans.registry_sync import current_registry
+
+    company, municipality, federal_unit, registry = _inputs(spark)
+    paths = SyncPaths(scratch)
+    assert current_registry(spark, paths, "2026-11", registry) is registry
+    sync_registry(spark, company, municipality, federal_unit, registry, paths, "2026-11")
+    # The December sync starts from November's version; November's replay
+    # still starts from the imported registry.
+    december_base = current_registry(spark, paths, "2026-12", registry)
+    assert_same_rows(december_base.collect(), EXPECTED, "december base")
+    assert current_registry(spark, paths, "2026-11", registry) is registry
+    sync_registry(spark, company, municipality, federal_unit, december_base, paths, "2026-12")
+    assert current_registry(spark, paths, "2027-01", registry).count() == 4
