@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions import ntz, percent_text
-from growthwatch.jobs.params import METRICS, NOVEMBER_2026, Tables, output_dir, paths_for
+from growthwatch.jobs.params import METRICS, NOVEMBER_2026, RunParams, Tables, output_dir, paths_for
 from growthwatch.sources.sinks import write_partition
 from growthwatch.operators.compare import VS_FIRST, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
@@ -75,12 +75,23 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests(lines, P.run_id, page_count(lines, 10_000)).select("metric", "run_id", "alerts", "body")
 
 
-def _run(spark, data_dir, job: str, metrics, **settings):
+def _run(spark, data_dir, job: str, metrics, p: RunParams = P, **settings):
     t = Tables(spark, data_dir)
     paths = paths_for(spark, job, data_dir)
-    s = MonitorSettings(run_id=P.run_id, run_ts=P.run_ts, metrics=tuple(metrics), threshold=P.threshold, **settings)
+    s = MonitorSettings(run_id=p.run_id, run_ts=p.run_ts, metrics=tuple(metrics), threshold=p.threshold, **settings)
     history = full_history(spark, t.snapshot, paths)
-    return run_monitor(spark, t.measures(metrics, P), history, s, paths, routes=t.alert_route, registry=t.registry)
+    return run_monitor(spark, t.measures(metrics, p), history, s, paths, routes=t.alert_route, registry=t.registry)
+
+
+def monitor_month(spark: SparkSession, data_dir: str, month: str, metrics=METRICS, job: str = "monitor", **settings):
+    """Run the monitor for calendar month ``YYYY-MM`` with the same code as the scheduled run.
+
+    ``settings`` are :class:`MonitorSettings` fields (``persist``, ``guard``,
+    ``notify``, ``rules``, ...). The snapshots a persisting run stores go to
+    the job's own history, so running the months in order builds a history
+    each later month compares against. Returns the :class:`MonitorResult`.
+    """
+    return _run(spark, data_dir, job, metrics, RunParams.for_month(month), **settings)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from dataclasses import dataclass
 from decimal import Decimal
@@ -26,10 +27,24 @@ class RunParams:
     threshold: Decimal = Decimal("0.20")
     codes: tuple[int, ...] = (8,)
 
+    @classmethod
+    def for_month(cls, month: str, **overrides) -> "RunParams":
+        """The run measuring calendar month ``YYYY-MM``, held at midnight of the next month's first day."""
+        first = dt.date.fromisoformat(f"{month}-01")
+        following = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        last = following - dt.timedelta(days=1)
+        return cls(
+            start=first.isoformat(),
+            end=last.isoformat(),
+            run_ts=f"{following.isoformat()} 00:00:00",
+            run_id=month,
+            **overrides,
+        )
+
 
 # The November 2026 run: purchases and sales of November, headcount as of the
 # run, compared with the history written before 1 December 2026.
-NOVEMBER_2026 = RunParams(start="2026-11-01", end="2026-11-30", run_ts="2026-12-01 00:00:00", run_id="2026-11")
+NOVEMBER_2026 = RunParams.for_month("2026-11")
 
 METRICS = ("headcount", "purchases", "sales")
 

@@ -151,3 +151,27 @@ def test_stopped_run_resumes_without_duplicates(spark, scratch):
     assert spark.read.parquet(f"{scratch}/outbox/run_id=2026-02").count() == 1
     assert sorted(r["company_id"] for r in done.persisted.collect()) == [1, 2, 4]
     assert done.counts == {"measured": 4, "alerts": 2, "unrouted": 0, "messages": 1, "rejected": 1, "persisted": 3}
+
+
+def test_months_in_order_build_on_each_other(spark, scratch):
+    # February is stored; March then compares against it. Company 2 had no
+    # history before February.
+    company = frame(spark, COMPANY, COMPANIES)
+    purchase = frame(
+        spark,
+        "company_id bigint, doc_date date, amount decimal(18,2)",
+        PURCHASES + "2|2026-03-03|50.00\n4|2026-03-04|100.00",
+    )
+    snapshot = frame(spark, SNAPSHOT.schema, SNAPSHOTS)
+    paths = MonitorPaths(scratch)
+    for month, run_ts, start, end in (
+        ("2026-02", "2026-03-01 00:00:00", "2026-02-01", "2026-02-28"),
+        ("2026-03", "2026-04-01 00:00:00", "2026-03-01", "2026-03-31"),
+    ):
+        s = MonitorSettings(run_id=month, run_ts=run_ts, metrics=("purchases",), persist=PERSIST_ALL, notify="none")
+        measure = monthly_measure("purchases", purchase, company, start, end)
+        result = run_monitor(spark, measure, full_history(spark, snapshot, paths), s, paths)
+    march = {r["company_id"]: (r["prev_value"], r["first_value"], r["status"]) for r in result.comparison.collect()}
+    assert march[2] == (Decimal("40.00"), Decimal("40.00"), "alert")
+    # Company 4 shares tax id 004 with company 5; its February value is the last one.
+    assert march[4] == (Decimal("210.00"), Decimal("100.00"), "ok")
