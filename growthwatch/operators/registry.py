@@ -48,7 +48,7 @@ def active_companies(company: DataFrame, municipality: DataFrame, federal_unit:
     )
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def nan_to_null(df: DataFrame) -> DataFrame:
     """Floating NaN becomes NULL (text columns are left as they are)."""
     cols = []
     for f in df.schema.fields:
@@ -68,7 +68,7 @@ def conform(extract: DataFrame) -> DataFrame:
     if "phone" not in shaped.columns:
         shaped = shaped.withColumn("phone", F.lit(""))
     keep = ["company_id", *REGISTRY_COLUMNS] + (["sort_name"] if "sort_name" in shaped.columns else [])
-    return _nan_to_null(shaped.select(*keep))
+    return nan_to_null(shaped.select(*keep))
 
 
 def dedupe(conformed: DataFrame) -> DataFrame:

@@ -175,3 +175,11 @@ def test_months_in_order_build_on_each_other(spark, scratch):
     assert march[2] == (Decimal("40.00"), Decimal("40.00"), "alert")
     # Company 4 shares tax id 004 with company 5; its February value is the last one.
     assert march[4] == (Decimal("210.00"), Decimal("100.00"), "ok")
+
+
+def test_large_digest_is_paged_without_losing_lines(spark, scratch):
+    result = _run(spark, scratch, rules=(VS_LAST,), max_lines=1)
+    pages = result.messages.collect()
+    assert len(pages) == 2 and sum(p["alerts"] for p in pages) == 2
+    bodies = "".join(p["body"] for p in pages)
+    assert bodies.count("<tr><td>1</td>") == 1 and bodies.count("<tr><td>3</td>") == 1

@@ -93,3 +93,14 @@ def test_next_sync_starts_from_the_published_version(spark, scratch):
     assert current_registry(spark, paths, "2026-11", registry) is registry
     sync_registry(spark, company, municipality, federal_unit, december_base, paths, "2026-12")
     assert current_registry(spark, paths, "2027-01", registry).count() == 4
+
+
+def test_conform_adds_phone_and_turns_nan_into_null(spark):
+    extract = spark.createDataFrame(
+        [(1, "001", "Alfa", "PE", "Recife", "Alfa", float("nan"))],
+        "company_id bigint, tax_id string, legal_name string, state_code string, city string, sort_name string, score double",
+    )
+    row = reg.conform(extract.withColumnRenamed("score", "phone_score")).first()
+    assert row["phone"] == "" and row["name"] == "Alfa"
+    nan_row = reg.nan_to_null(extract).first()
+    assert nan_row["score"] is None
