@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions import month_start
 
-# HyperLogLog register count 2^14: about 0.8% relative standard error, and
-# the sketch stays in its exact list/set mode for small counts, so counts
-# below a few hundred come out exact.
-HLL_LG_K = 14
+# Theta (k minimum values) sketch with 2^14 nominal entries: it keeps the
+# 64-bit hashes of up to 16,384 distinct values exactly, so small counts are
+# exact (a HyperLogLog sketch keeps only 26-bit coupons and miscounts about
+# one small group in 200,000 through collisions); larger counts have about
+# 0.8% relative standard error.
+THETA_LG_NOM_ENTRIES = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,7 +27,7 @@ def approx_distinct_invoices(sale: DataFrame) -> DataFrame:
     return (
         sale.where(F.col("doc_date").isNotNull())
         .groupBy("company_id", month_start("doc_date").alias("period"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("invoice_id", HLL_LG_K)).alias("invoices"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("invoice_id", THETA_LG_NOM_ENTRIES)).alias("invoices"))
     )
 
 

@@ -60,3 +60,20 @@ def test_top_sellers_membership_and_share(spark, data_dir):
     assert not (set(got.index) & set(share[share < 0.005].index))
     for company_id, s in got.items():
         assert abs(s - share[company_id]) <= 0.001
+
+
+def test_invoice_counts_exact_for_many_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    # 20,000 company-months holding 1..99 distinct invoices, each invoice on three lines.
+    groups = spark.range(20_000).select(F.col("id").alias("company_id"), (F.col("id") % 99 + 1).alias("n"))
+    lines = groups.select(
+        "company_id", "n", F.explode(F.sequence(F.lit(1), F.col("n") * 3)).alias("k")
+    ).select(
+        "company_id",
+        "n",
+        F.xxhash64("company_id", (F.col("k") % F.col("n"))).alias("invoice_id"),
+        F.lit("2026-11-05").cast("date").alias("doc_date"),
+    )
+    got = sketches.approx_distinct_invoices(lines.drop("n")).join(groups, "company_id")
+    assert got.where(F.col("invoices") != F.col("n")).count() == 0
