@@ -75,6 +75,17 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Session setting naming the root of all job outputs; by default a
+# ``growthwatch`` folder below the shared checkpoint folder.
+OUTPUT_ROOT_KEY = "growthwatch.output.root"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Root folder of the jobs' outputs (``growthwatch.output.root`` if set)."""
+    root = spark.conf.get(OUTPUT_ROOT_KEY, None)
+    return root.rstrip("/") if root else f"{shared_dir(spark)}/growthwatch"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the shared folder for one job's outputs."""
-    return "/".join([shared_dir(spark), "growthwatch", *parts])
+    """A folder below the output root for one job's outputs."""
+    return "/".join([output_root(spark), *parts])

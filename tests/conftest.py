@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from growthwatch.session import build_session
+from growthwatch.session import OUTPUT_ROOT_KEY, build_session
 
 
 def data_root() -> str:
@@ -32,6 +32,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="growthwatch-tests-"))
+    # Job outputs of this test run go to a fresh folder of their own.
+    session.conf.set(OUTPUT_ROOT_KEY, tempfile.mkdtemp(prefix="growthwatch-test-outputs-"))
     yield session
     session.stop()
 
