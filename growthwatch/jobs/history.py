@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
-from growthwatch.operators.analytics import backfill_rows, monthly_series, rerun_traces
+from growthwatch.operators.analytics import backfill_rows, headcount_history, monthly_series, rerun_traces
 from growthwatch.operators.compare import compare
 from growthwatch.operators.history import as_history, attach_baselines, baselines, history_before, snapshot_pick
 
@@ -72,3 +72,13 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.write.mode("overwrite").partitionBy("metric").parquet(path)
     stored = spark.read.parquet(path).where(F.col("metric") == "purchases")
     return stored.select("metric", "company_id", "tax_id", "period", "value", "snapshot_ts")
+
+
+def headcount_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild month-end headcount history from admissions and separations; store it by metric."""
+    t = Tables(spark, data_dir)
+    rows = headcount_history(t.employee, t.employee_leave, t.company, BACKFILL_START, BACKFILL_END, P.codes)
+    path = output_dir(spark, "headcount_history_backfill", data_dir, "history")
+    rows.write.mode("overwrite").partitionBy("metric").parquet(path)
+    stored = spark.read.parquet(path).where(F.col("metric") == "headcount")
+    return stored.select("metric", "company_id", "tax_id", "period", "value", "snapshot_ts")

@@ -265,3 +265,55 @@ def coverage(measure: DataFrame, registry: DataFrame) -> DataFrame:
         F.count_if(F.col("tax_id").isNull()).alias("null_tax"),
     )
 
+
+
+def headcount_history(employee: DataFrame, leave: DataFrame, company: DataFrame, start: str, end: str, codes=(8,)) -> DataFrame:
+    """Month-end active headcount per company rebuilt from admissions and separations.
+
+    An employee counts from the month of admission until the month of its
+    first separation record (never earlier than its admission, so a record
+    dated before the admission only means the employee never counts).
+    Headcount at the end of month M is the entries up to M less the exits up
+    to M: the net flows before ``start`` are summed into one carry-in per
+    company, and a running sum over a grid of the span's months (bounded by
+    the span, not by the data) adds the rest. Months with no active employee
+    and companies without a tax id give no row; each row is stamped at the
+    start of the next month, like a snapshot of that month.
+    """
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    first_leave = (
+        leave.where(F.col("leave_code").isin(list(codes)))
+        .groupBy("company_id", "employee_id")
+        .agg(F.min("start_date").alias("d"))
+    )
+    staff = employee.join(first_leave, ["company_id", "employee_id"], "left").select(
+        "company_id", month_start("admission_date").alias("entry"), month_start("d").alias("exit")
+    )
+    entries = staff.select("company_id", F.col("entry").alias("period"), F.lit(1).alias("net"))
+    exits = staff.where(F.col("exit").isNotNull()).select(
+        "company_id", F.greatest("exit", "entry").alias("period"), F.lit(-1).alias("net")
+    )
+    flows = entries.unionByName(exits).groupBy("company_id", "period").agg(F.sum("net").cast("bigint").alias("net"))
+    carry = flows.where(F.col("period") < first).groupBy("company_id").agg(F.sum("net").alias("carry"))
+    in_span = flows.where((F.col("period") >= first) & (F.col("period") <= last))
+    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("period")
+    grid = flows.where(F.col("period") <= last).select("company_id").distinct().select("company_id", months)
+    w = Window.partitionBy("company_id").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (
+        grid.join(in_span, ["company_id", "period"], "left")
+        .join(carry, "company_id", "left")
+        .select(
+            "company_id",
+            "period",
+            (F.coalesce(F.col("carry"), F.lit(0)) + F.sum(F.coalesce(F.col("net"), F.lit(0))).over(w)).alias("value"),
+        )
+    )
+    keyed = company.where(F.col("tax_id").isNotNull()).select("company_id", "tax_id")
+    return running.where(F.col("value") > 0).join(keyed, "company_id").select(
+        F.lit("headcount").alias("metric"),
+        "company_id",
+        "tax_id",
+        "period",
+        to_decimal("value").alias("value"),
+        F.add_months("period", 1).cast("timestamp_ntz").alias("snapshot_ts"),
+    )

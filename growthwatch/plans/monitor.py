@@ -60,19 +60,39 @@ STORE_SCHEMA = T.StructType(
 )
 
 
+NOTIFY_CHOICES = ("digest", "per_alert", "none")
+PERSIST_CHOICES = (PERSIST_NONE, PERSIST_ALERTED, PERSIST_ALL)
+
+
 @dataclass(frozen=True)
 class MonitorSettings:
+    """How one run behaves.
+
+    ``notify``: one digest per metric, one message per alert, or none.
+    ``persist``: store no rows, only alerting rows, or every measured row.
+    ``seed_new``: also store companies without history. ``guard``: store only
+    tax ids present in the registry. ``max_lines``: page digests above this.
+    """
+
     run_id: str
     run_ts: str
     metrics: tuple[str, ...]
     threshold: Decimal = DEFAULT_THRESHOLD
     rules: tuple[str, ...] = (VS_LAST,)
-    notify: str = "digest"  # "digest", "per_alert" or "none"
+    notify: str = "digest"
     persist: str = PERSIST_NONE
     seed_new: bool = True
     guard: bool = False
     max_lines: int | None = 10_000
 
+    def __post_init__(self):
+        if self.notify not in NOTIFY_CHOICES:
+            raise ValueError(f"notify must be one of {NOTIFY_CHOICES}, not {self.notify!r}")
+        if self.persist not in PERSIST_CHOICES:
+            raise ValueError(f"persist must be one of {PERSIST_CHOICES}, not {self.persist!r}")
+        if not self.metrics:
+            raise ValueError("a run measures at least one metric")
+
 
 @dataclass(frozen=True)
 class MonitorPaths:
