@@ -7,10 +7,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every growthwatch job relies on: ANSI arithmetic (overflow and
-# division by zero fail loudly), UTC wall clock for the TIMESTAMP_NTZ stamps,
-# adaptive execution for join strategy, partition coalescing and skew splits,
-# and dynamic partition overwrite so a replayed run replaces only its own
-# partitions.
+# division by zero fail loudly), a UTC session clock, adaptive execution for
+# join strategy, partition coalescing and skew splits, and dynamic partition
+# overwrite so a partitioned write replaces only the partitions it produces.
 SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
