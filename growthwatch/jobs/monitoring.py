@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions import ntz, percent_text
 from growthwatch.jobs.params import METRICS, NOVEMBER_2026, RunParams, Tables, output_dir, paths_for
-from growthwatch.sources.sinks import write_partition
 from growthwatch.operators.compare import VS_FIRST, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
 from growthwatch.operators.reports import alert_rows, digests, page_count, run_summary as summarize
-from growthwatch.plans.monitor import (
-    PERSIST_ALL,
-    MonitorSettings,
-    full_history,
-    run_monitor,
-)
+from growthwatch.plans.monitor import PERSIST_ALL, MonitorSettings, full_history, run_monitor
+from growthwatch.sources.sinks import write_partition
 
 P = NOVEMBER_2026
 COMPARISON = ["company_id", "period", "tax_id", "value", "first_value", "prev_value", "growth_first", "growth_prev", "status"]
@@ -80,7 +75,9 @@ def _run(spark, data_dir, job: str, metrics, p: RunParams = P, **settings):
     paths = paths_for(spark, job, data_dir)
     s = MonitorSettings(run_id=p.run_id, run_ts=p.run_ts, metrics=tuple(metrics), threshold=p.threshold, **settings)
     history = full_history(spark, t.snapshot, paths)
-    return run_monitor(spark, t.measures(metrics, p), history, s, paths, routes=t.alert_route, registry=t.registry)
+    routes = t.alert_route if s.notify != "none" else None
+    registry = t.registry if s.guard else None
+    return run_monitor(spark, t.measures(metrics, p), history, s, paths, routes=routes, registry=registry)
 
 
 def monitor_month(spark: SparkSession, data_dir: str, month: str, metrics=METRICS, job: str = "monitor", **settings):
