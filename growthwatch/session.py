@@ -32,7 +32,11 @@ def build_session(
     On a cluster leave ``master`` as None and size ``shuffle_partitions`` so a
     shuffle partition holds roughly 128-256 MB of the largest fact table.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
