@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators import measures
 from growthwatch.operators.companies import orphan_rows
+from growthwatch.operators.ranking import descending_rank
 from growthwatch.schemas import MONEY
 from growthwatch.sources.sinks import export_delimited
 
@@ -25,18 +26,9 @@ def active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headcount_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies ranked by active headcount; ties share a rank.
-
-    The rank is 1 + the number of companies with a larger headcount. It is
-    computed over the distinct headcount values (far fewer than companies)
-    with a running sum, then joined back, instead of a window over every
-    company in one partition.
-    """
+    """Companies ranked by active headcount; ties share a rank (1 + companies with more)."""
     counts = active_headcount(spark, data_dir).select("company_id", "value")
-    per_value = counts.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    above = F.sum("n").over(Window.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1))
-    ranks = per_value.select("value", (F.coalesce(above, F.lit(0)) + 1).cast("bigint").alias("rank"))
-    return counts.join(ranks, "value").select("company_id", "value", "rank").orderBy(F.desc("value"), "company_id")
+    return descending_rank(counts, "value").select("company_id", "value", "rank").orderBy(F.desc("value"), "company_id")
 
 
 def active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
