@@ -230,5 +230,6 @@ def three_metric_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies alerting on two or more metrics in the same run."""
     rows = _all_metrics(Tables(spark, data_dir)).where(F.col("status") == "alert")
+    # A company has at most one alerting row per metric, so the set holds at most three names.
     per = rows.groupBy("company_id").agg(F.sort_array(F.collect_set("metric")).alias("metrics"))
     return per.where(F.size("metrics") >= 2)
