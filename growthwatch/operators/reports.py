@@ -52,17 +52,23 @@ def digests(lines: DataFrame, run_id: str, pages: int = 1) -> DataFrame:
     )
 
 
-def address(messages: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+SENT = "sent"
+NO_ROUTE = "no_route"
+
+
+def address(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Attach sender, recipients and subject from the route of each message's metric.
 
-    Returns (addressed messages, messages whose metric has no route). The
-    route table holds one row per monitored metric, so it is broadcast after
-    its size is checked.
+    Every message is kept, with ``status`` ``sent`` when its metric has a
+    route and ``no_route`` (and empty addresses) when it has none, so one
+    write records both the outbox and its failures. The route table holds
+    one row per monitored metric, so it is broadcast after its size is
+    checked.
     """
-    r = small_side(routes.select("metric", "sender", "recipients", "subject"))
-    addressed = messages.join(r, "metric")
-    unrouted = messages.join(r, "metric", "left_anti").withColumn("reason", F.lit("no_route"))
-    return addressed, unrouted
+    r = small_side(routes.select("metric", "sender", "recipients", "subject", F.lit(True).alias("_routed")))
+    joined = messages.join(r, "metric", "left")
+    status = F.when(F.col("_routed").isNotNull(), F.lit(SENT)).otherwise(F.lit(NO_ROUTE))
+    return joined.withColumn("status", status).drop("_routed")
 
 
 def per_alert_messages(lines: DataFrame, run_id: str) -> DataFrame:

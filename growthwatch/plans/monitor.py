@@ -18,7 +18,8 @@ replaces the earlier attempt:
 * ``comparison/run_id=R`` - the audit rows of the run (also the lineage cut:
   alerts, messages and snapshots are all derived from this written table, so
   they agree with each other and nothing upstream is recomputed);
-* ``alerts/run_id=R``, ``outbox/run_id=R``, ``outbox_failures/run_id=R``;
+* ``alerts/run_id=R``; ``outbox/run_id=R/status=sent`` and
+  ``outbox/run_id=R/status=no_route`` (messages of a metric without a route);
 * ``history/metric=M/run_id=R`` - appended snapshots;
 * ``rejects/run_id=R`` - rows the registry guard (or a NULL tax id) refused.
 
@@ -38,7 +39,7 @@ from pyspark.sql import types as T
 from growthwatch.functions import audit_line, ntz
 from growthwatch.operators.compare import DEFAULT_THRESHOLD, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
-from growthwatch.operators.reports import address, alert_rows, digests, page_count, per_alert_messages
+from growthwatch.operators.reports import NO_ROUTE, SENT, address, alert_rows, digests, page_count, per_alert_messages
 from growthwatch.schemas import MONEY
 from growthwatch.sources.sinks import read_or_empty, write_partition
 
@@ -186,9 +187,27 @@ def _notify(
         messages = digests(lines, s.run_id, page_count(lines, s.max_lines))
     if routes is None:
         return _write_and_read(spark, messages, paths.table("outbox"), s.run_id, counts, "messages")
-    addressed, unrouted = address(messages, routes)
-    _write_and_read(spark, unrouted, paths.table("outbox_failures"), s.run_id, counts, "unrouted")
-    return _write_and_read(spark, addressed, paths.table("outbox"), s.run_id, counts, "messages")
+    return _write_outbox(spark, address(messages, routes), paths.table("outbox"), s.run_id, counts)
+
+
+def _write_outbox(spark, messages: DataFrame, base: str, run_id: str, counts: dict) -> DataFrame:
+    """Write a run's messages in one job, partitioned by delivery status; return the sent ones.
+
+    The run's folder is replaced as a whole, so a replay cannot keep a status
+    partition of an earlier attempt.
+    """
+    observation = Observation(f"outbox_{run_id}")
+    data = messages.drop("run_id").observe(
+        observation,
+        F.count_if(F.col("status") == F.lit(SENT)).alias("sent"),
+        F.count_if(F.col("status") == F.lit(NO_ROUTE)).alias("unrouted"),
+    )
+    path = f"{base.rstrip('/')}/run_id={run_id}"
+    data.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
+    seen = observation.get
+    counts["messages"], counts["unrouted"] = seen["sent"], seen["unrouted"]
+    stored = read_or_empty(spark, path, data.schema)
+    return stored.where(F.col("status") == F.lit(SENT)).withColumn("run_id", F.lit(run_id))
 
 
 def snapshot_rows(comparison: DataFrame, run_ts: str) -> DataFrame:

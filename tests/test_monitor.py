@@ -110,8 +110,9 @@ def test_digest_is_addressed_and_escaped(spark, scratch):
 def test_missing_route_is_reported(spark, scratch):
     result = _run(spark, scratch, routes_text="sales|a@example.com|b@example.com|Sales grew")
     assert result.messages.count() == 0
-    failures = spark.read.parquet(f"{scratch}/outbox_failures/run_id=2026-02").collect()
-    assert [(r["metric"], r["reason"]) for r in failures] == [("purchases", "no_route")]
+    stored = spark.read.parquet(f"{scratch}/outbox/run_id=2026-02").collect()
+    assert [(r["metric"], r["status"], r["sender"]) for r in stored] == [("purchases", "no_route", None)]
+    assert result.counts["unrouted"] == 1 and result.counts["messages"] == 0
 
 
 def test_per_alert_messages(spark, scratch):
