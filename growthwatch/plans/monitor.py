@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from growthwatch.functions import audit_line, ntz
 from growthwatch.operators.compare import DEFAULT_THRESHOLD, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
-from growthwatch.operators.reports import NO_ROUTE, SENT, address, alert_rows, digests, page_count, per_alert_messages
+from growthwatch.operators.reports import NO_ROUTE, SENT, address, alert_rows, digests, per_alert_messages
 from growthwatch.schemas import MONEY
 from growthwatch.sources.sinks import read_or_empty, write_partition
 
@@ -164,9 +164,15 @@ def run_monitor(
     audited = compare(measure, seen, s.threshold).withColumn("audit", audit_line())
     comparison = _write_and_read(spark, audited, paths.table("comparison"), s.run_id, counts, "measured")
 
-    found = _write_and_read(
-        spark, alerts(comparison, s.rules, s.threshold), paths.table("alerts"), s.run_id, counts, "alerts"
+    # The alerts write also observes each metric's last-snapshot alerts, which
+    # sizes the digest pages without another pass.
+    per_metric = Observation(f"alerts_by_metric_{s.run_id}")
+    in_digest = (F.col("rule") == F.lit(VS_LAST)) if VS_LAST in s.rules else F.lit(True)
+    found_rows = alerts(comparison, s.rules, s.threshold).observe(
+        per_metric, *[F.count_if((F.col("metric") == F.lit(m)) & in_digest).alias(m) for m in s.metrics]
     )
+    found = _write_and_read(spark, found_rows, paths.table("alerts"), s.run_id, counts, "alerts")
+    counts["alerts_by_metric"] = dict(per_metric.get)
 
     messages = _notify(spark, found, s, paths, routes, counts)
     result = MonitorResult(comparison=comparison, alerts=found, messages=messages, counts=counts)
@@ -184,7 +190,9 @@ def _notify(
     if s.notify == "per_alert":
         messages = per_alert_messages(lines, s.run_id)
     else:
-        messages = digests(lines, s.run_id, page_count(lines, s.max_lines))
+        largest = max(counts.get("alerts_by_metric", {}).values(), default=0)
+        pages = max(1, -(-largest // s.max_lines)) if s.max_lines else 1
+        messages = digests(lines, s.run_id, pages)
     if routes is None:
         return _write_and_read(spark, messages, paths.table("outbox"), s.run_id, counts, "messages")
     return _write_outbox(spark, address(messages, routes), paths.table("outbox"), s.run_id, counts)

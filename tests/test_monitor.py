@@ -151,7 +151,15 @@ def test_stopped_run_resumes_without_duplicates(spark, scratch):
         done = _run(spark, scratch, persist=PERSIST_ALL, guard=True)
     assert spark.read.parquet(f"{scratch}/outbox/run_id=2026-02").count() == 1
     assert sorted(r["company_id"] for r in done.persisted.collect()) == [1, 2, 4]
-    assert done.counts == {"measured": 4, "alerts": 2, "unrouted": 0, "messages": 1, "rejected": 1, "persisted": 3}
+    assert done.counts == {
+        "measured": 4,
+        "alerts": 2,
+        "alerts_by_metric": {"purchases": 2},
+        "unrouted": 0,
+        "messages": 1,
+        "rejected": 1,
+        "persisted": 3,
+    }
 
 
 def test_months_in_order_build_on_each_other(spark, scratch):
