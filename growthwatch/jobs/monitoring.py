@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions import ntz, percent_text
 from growthwatch.jobs.params import METRICS, NOVEMBER_2026, RunParams, Tables, output_dir, paths_for
 from growthwatch.operators.compare import VS_FIRST, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
-from growthwatch.operators.reports import alert_rows, digests, page_count, run_summary as summarize
+from growthwatch.operators.reports import alert_rows, digests, run_summary as summarize
 from growthwatch.plans.monitor import PERSIST_ALL, MonitorSettings, full_history, run_monitor
 from growthwatch.sources.sinks import write_partition
 
 P = NOVEMBER_2026
+# Largest number of alert lines in one digest message before it is paged.
+DIGEST_MAX_LINES = 10_000
 COMPARISON = ["company_id", "period", "tax_id", "value", "first_value", "prev_value", "growth_first", "growth_prev", "status"]
 
 
@@ -63,11 +65,15 @@ def alert_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per metric of the run listing its alerting companies."""
     found = alerts(_comparison(Tables(spark, data_dir), METRICS), (VS_LAST,), P.threshold)
-    # Paging needs the line count before the digest is built; writing the
-    # lines once keeps the count and the digest from recomputing the run.
-    path = write_partition(alert_rows(found), output_dir(spark, "alert_digest", data_dir, "lines"), {"run_id": P.run_id})
-    lines = spark.read.parquet(path)
-    return digests(lines, P.run_id, page_count(lines, 10_000)).select("metric", "run_id", "alerts", "body")
+    # Paging needs the line count before the digest is built: the lines are
+    # written once (so the digest does not recompute the run) and counted
+    # per metric while they are written.
+    per_metric = Observation("digest_lines")
+    counted = alert_rows(found).observe(per_metric, *[F.count_if(F.col("metric") == F.lit(m)).alias(m) for m in METRICS])
+    path = write_partition(counted, output_dir(spark, "alert_digest", data_dir, "lines"), {"run_id": P.run_id})
+    largest = max(per_metric.get.values(), default=0)
+    pages = max(1, -(-largest // DIGEST_MAX_LINES))
+    return digests(spark.read.parquet(path), P.run_id, pages).select("metric", "run_id", "alerts", "body")
 
 
 def _run(spark, data_dir, job: str, metrics, p: RunParams = P, **settings):
