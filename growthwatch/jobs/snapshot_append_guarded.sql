@@ -1,4 +1,4 @@
--- Every November 2026 purchases row with the registry guard's verdict.
+-- Every November 2026 purchases row with the registry guard's decision.
 WITH measured AS (
     SELECT p.company_id,
            CAST(date_trunc('month', p.doc_date) AS DATE) AS period,
