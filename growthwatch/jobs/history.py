@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
 from growthwatch.operators.analytics import backfill_rows, headcount_history, monthly_series, rerun_traces
 from growthwatch.operators.compare import compare
-from growthwatch.operators.history import as_history, attach_baselines, baselines, history_before, snapshot_pick
+from growthwatch.operators.history import as_history, attach_baselines, baselines, history_before, snapshot_gaps as gaps, snapshot_pick
 
 P = NOVEMBER_2026
 # The span a purchases history is rebuilt for: all months before the
@@ -82,3 +82,8 @@ def headcount_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.write.mode("overwrite").partitionBy("metric").parquet(path)
     stored = spark.read.parquet(path).where(F.col("metric") == "headcount")
     return stored.select("metric", "company_id", "tax_id", "period", "value", "snapshot_ts")
+
+
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months missing inside each tax id's history of each metric, as the run sees it."""
+    return gaps(_seen(Tables(spark, data_dir)))

@@ -18,7 +18,7 @@ winning row is returned as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthwatch.functions import ntz
@@ -112,3 +112,29 @@ def attach_baselines(measure: DataFrame, base: DataFrame) -> DataFrame:
         F.col("last.value").alias("prev_value"),
         F.col("last").isNotNull().alias("has_history"),
     )
+
+
+def snapshot_gaps(history: DataFrame) -> DataFrame:
+    """Months missing inside each (metric, tax id) history, one row per gap.
+
+    When a month has no snapshot, the next run compares against an older
+    value, so growth then spans several months. The history is first reduced
+    to its distinct stamp months per key (a partial aggregation), so the
+    window that pairs each month with the previous one holds at most one row
+    per month of the span.
+    """
+    months = (
+        history.where(F.col("tax_id").isNotNull())
+        .select("metric", "tax_id", F.trunc(F.col("snapshot_ts").cast("date"), "month").alias("month"))
+        .distinct()
+    )
+    previous = F.lag("month").over(Window.partitionBy("metric", "tax_id").orderBy("month"))
+    paired = months.select("metric", "tax_id", "month", previous.alias("prev_month"))
+    missing = (F.months_between("month", "prev_month").cast("int") - 1).alias("missing_months")
+    return paired.where(F.col("prev_month").isNotNull()).select(
+        "metric",
+        "tax_id",
+        F.add_months("prev_month", 1).alias("gap_start"),
+        F.add_months("month", -1).alias("gap_end"),
+        missing,
+    ).where(F.col("missing_months") > 0)
