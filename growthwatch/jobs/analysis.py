@@ -59,6 +59,13 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company and month of the backtest span whose purchases reached 20% over its baseline."""
+    t = Tables(spark, data_dir)
+    history = as_history(t.snapshot).where("metric = 'purchases'")
+    return analytics.alert_history(t.purchase, t.company, history, BACKTEST_FIRST, BACKTEST_LAST, P.threshold)
+
+
 def sales_to_purchases_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales over monthly purchases per company."""
     t = Tables(spark, data_dir)

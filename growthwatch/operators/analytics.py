@@ -126,24 +126,19 @@ def late_postings(company: DataFrame, **facts: DataFrame) -> DataFrame:
     return out
 
 
-def threshold_backtest(
-    fact: DataFrame,
-    company: DataFrame,
-    history: DataFrame,
-    first_period: str,
-    last_period: str,
-    thresholds: Sequence[Decimal],
+def measured_against_history(
+    fact: DataFrame, company: DataFrame, history: DataFrame, first_period: str, last_period: str
 ) -> DataFrame:
-    """Alerts each threshold would have raised in each month of a span.
+    """Each company's monthly total of a span with the baseline its own run would have used.
 
     Month M is checked at midnight of the first day of M+1, against the last
     snapshot stamped before that. A snapshot stamped in month m is therefore
     the baseline of every month from m until the month before the tax id's
     next snapshot month; the last snapshot per (tax id, stamp month) is
     expanded over that range of months, which gives one baseline row per
-    (tax id, month) -- an as-of join rewritten as an equi-join. The thresholds
-    are an exploded array, so all of them are counted in one pass; months
-    without alerts report zero.
+    (tax id, month) -- an as-of join rewritten as an equi-join. Columns:
+    company_id, tax_id, period, value, prev_value (rows without a baseline
+    are dropped).
     """
     first, last = F.lit(first_period).cast("date"), F.lit(last_period).cast("date")
     keyed = history.where(F.col("tax_id").isNotNull())
@@ -159,11 +154,31 @@ def threshold_backtest(
         F.explode(F.sequence(start, F.least(F.col("upto"), last), F.expr("INTERVAL 1 MONTH"))).alias("period"),
         F.col("s.value").alias("prev_value"),
     )
-    measured = (
-        all_monthly_totals(fact.where((F.col("doc_date") >= first) & (F.col("doc_date") < F.add_months(last, 1))))
+    in_span = fact.where((F.col("doc_date") >= first) & (F.col("doc_date") < F.add_months(last, 1)))
+    return (
+        all_monthly_totals(in_span)
         .join(company.select("company_id", "tax_id"), "company_id")
         .join(base, ["tax_id", "period"])
+        .select("company_id", "tax_id", "period", "value", "prev_value")
     )
+
+
+def threshold_backtest(
+    fact: DataFrame,
+    company: DataFrame,
+    history: DataFrame,
+    first_period: str,
+    last_period: str,
+    thresholds: Sequence[Decimal],
+) -> DataFrame:
+    """Alerts each threshold would have raised in each month of a span.
+
+    The thresholds are an exploded array, so all of them are counted in one
+    pass over :func:`measured_against_history`; months without alerts report
+    zero.
+    """
+    first, last = F.lit(first_period).cast("date"), F.lit(last_period).cast("date")
+    measured = measured_against_history(fact, company, history, first_period, last_period)
     ts = F.array(*[F.lit(Decimal(str(t))).cast("decimal(4,2)") for t in thresholds])
     hits = measured.select("period", "value", "prev_value", F.explode(ts).alias("threshold"))
     counts = hits.groupBy("period", "threshold").agg(
@@ -179,6 +194,16 @@ def threshold_backtest(
     )
 
 
+def alert_history(
+    fact: DataFrame, company: DataFrame, history: DataFrame, first_period: str, last_period: str, threshold
+) -> DataFrame:
+    """Every (company, month) of a span that would have alerted, with its growth."""
+    measured = measured_against_history(fact, company, history, first_period, last_period)
+    return measured.where(reaches("value", "prev_value", threshold)).withColumn(
+        "growth_prev", growth("value", "prev_value")
+    )
+
+
 def sales_to_purchases(sale: DataFrame, purchase: DataFrame, company: DataFrame) -> DataFrame:
     """Monthly sales over monthly purchases per company.
 
