@@ -3,9 +3,10 @@
 A digest concatenates the alert lines of one metric and run, ordered by
 period then company id, under a title naming the metric. ``listagg ...
 WITHIN GROUP`` builds it as a (partial) aggregate. A digest is meant to be
-read by a person, so ``max_lines`` splits a very large one into pages: page
-numbers come from a hash of the company id, which spreads the lines of one
-metric over several aggregation groups instead of a single task.
+read by a person, so a very large one is split into ``pages`` (the monitor
+sizes them from the alert counts it observes while writing the alerts):
+page numbers come from a hash of the company id, which spreads the lines of
+one metric over several aggregation groups instead of a single task.
 """
 
 from __future__ import annotations
@@ -24,15 +25,6 @@ def alert_rows(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("line", alert_line(growth="growth"))
 
 
-def page_count(alerts: DataFrame, max_lines: int | None) -> int:
-    """Pages needed so no digest page holds more than ``max_lines`` lines."""
-    if not max_lines:
-        return 1
-    row = alerts.groupBy("metric").count().agg(F.max("count").alias("n")).first()
-    n = 0 if row is None or row["n"] is None else row["n"]
-    return max(1, -(-n // max_lines))
-
-
 def digests(lines: DataFrame, run_id: str, pages: int = 1) -> DataFrame:
     """One digest per (metric, page): alert count and message body.
 
