@@ -21,7 +21,9 @@ replaces the earlier attempt:
 * ``alerts/run_id=R``; ``outbox/run_id=R/status=sent`` and
   ``outbox/run_id=R/status=no_route`` (messages of a metric without a route);
 * ``history/metric=M/run_id=R`` - appended snapshots;
-* ``rejects/run_id=R`` - rows the registry guard (or a NULL tax id) refused.
+* ``rejects/run_id=R`` - rows the registry guard (or a NULL tax id) refused;
+* ``run_log/run_id=R`` - one row with the run's settings and row counts,
+  written last.
 
 The outbox is written before the snapshots, so a run that stops in between
 re-sends (replacing) its messages on replay and then stores its snapshots.
@@ -178,9 +180,44 @@ def run_monitor(
     result = MonitorResult(comparison=comparison, alerts=found, messages=messages, counts=counts)
     if s.persist != PERSIST_NONE:
         result.persisted, result.rejects = _persist(spark, comparison, s, paths, registry, counts)
+    write_run_log(spark, s, counts, paths)
     return result
 
 
+RUN_LOG_SCHEMA = (
+    "run_ts timestamp_ntz, metrics string, threshold decimal(10,4), rules string, notify string, "
+    "persist string, guard boolean, measured bigint, alerts bigint, messages bigint, unrouted bigint, "
+    "rejected bigint, persisted bigint"
+)
+
+
+def write_run_log(spark: SparkSession, s: MonitorSettings, counts: dict, paths: MonitorPaths) -> None:
+    """One row per run: its settings and the row counts observed on its writes.
+
+    Written last, under the run id, so a replay replaces it and a run that
+    stopped early has no log row.
+    """
+    row = [
+        (
+            None,
+            ",".join(s.metrics),
+            s.threshold,
+            ",".join(s.rules),
+            s.notify,
+            s.persist,
+            s.guard,
+            counts.get("measured"),
+            counts.get("alerts"),
+            counts.get("messages"),
+            counts.get("unrouted"),
+            counts.get("rejected"),
+            counts.get("persisted"),
+        )
+    ]
+    log = spark.createDataFrame(row, RUN_LOG_SCHEMA).withColumn("run_ts", ntz(s.run_ts))
+    write_partition(log, paths.table("run_log"), {"run_id": s.run_id})
+
+
 def _notify(
     spark, found: DataFrame, s: MonitorSettings, paths: MonitorPaths, routes: DataFrame | None, counts: dict
 ) -> DataFrame:

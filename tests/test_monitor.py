@@ -192,3 +192,14 @@ def test_large_digest_is_paged_without_losing_lines(spark, scratch):
     assert len(pages) == 2 and sum(p["alerts"] for p in pages) == 2
     bodies = "".join(p["body"] for p in pages)
     assert bodies.count("<tr><td>1</td>") == 1 and bodies.count("<tr><td>3</td>") == 1
+
+
+def test_run_log_records_settings_and_counts(spark, scratch):
+    _run(spark, scratch, persist=PERSIST_ALL, guard=True)
+    done = _run(spark, scratch, persist=PERSIST_ALL, guard=True)
+    log = spark.read.parquet(f"{scratch}/run_log").collect()
+    assert len(log) == 1
+    row = log[0]
+    assert (row["run_id"], row["metrics"], row["persist"], row["guard"]) == ("2026-02", "purchases", "all", True)
+    assert (row["measured"], row["alerts"], row["persisted"], row["rejected"]) == (4, 2, 3, 1)
+    assert row["run_ts"] == dt.datetime(2026, 3, 1) and done.counts["measured"] == 4
