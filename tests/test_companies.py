@@ -52,3 +52,20 @@ def test_chained_links(spark):
     )
     got = sorted(tuple(r) for r in linked_groups(company).collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+
+
+def test_tax_id_format_issues_on_hand_made_rows(spark):
+    from growthwatch.operators.companies import tax_id_format_issues
+
+    # Tax ids are made up for the test: one typed with punctuation, one with a
+    # leading blank, one clean.
+    company = spark.createDataFrame(
+        [(1, "12.345.678/0001-90"), (2, " 99"), (3, "555"), (4, None)], "company_id bigint, tax_id string"
+    )
+    registry = spark.createDataFrame([("12345678000190",), (" 99",)], "tax_id string")
+    snapshot = spark.createDataFrame([("12.345.678/0001-90",), ("99",), ("99 ",)], "tax_id string")
+    got = {r["company_id"]: tuple(r)[2:] for r in tax_id_format_issues(company, registry, snapshot).collect()}
+    assert got == {
+        1: ("12345678000190", False, True, True, False),
+        2: ("99", True, False, False, True),
+    }
