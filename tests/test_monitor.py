@@ -203,3 +203,14 @@ def test_run_log_records_settings_and_counts(spark, scratch):
     assert (row["run_id"], row["metrics"], row["persist"], row["guard"]) == ("2026-02", "purchases", "all", True)
     assert (row["measured"], row["alerts"], row["persisted"], row["rejected"]) == (4, 2, 3, 1)
     assert row["run_ts"] == dt.datetime(2026, 3, 1) and done.counts["measured"] == 4
+
+
+def test_settings_reject_unknown_choices():
+    import pytest
+
+    with pytest.raises(ValueError):
+        MonitorSettings(run_id="r", run_ts="2026-03-01 00:00:00", metrics=("purchases",), notify="email")
+    with pytest.raises(ValueError):
+        MonitorSettings(run_id="r", run_ts="2026-03-01 00:00:00", metrics=("purchases",), persist="some")
+    with pytest.raises(ValueError):
+        MonitorSettings(run_id="r", run_ts="2026-03-01 00:00:00", metrics=())
