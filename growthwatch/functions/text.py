@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions.growth import percent_text
 
-# Titles and subjects of the alert messages, one per monitored metric, in the
-# wording the alert recipients already receive.
+# Titles of the alert messages, one per monitored metric.
 METRIC_TITLES = {
-    "headcount": "Alerta de crescimento de empregados",
-    "purchases": "Alerta de crescimento de entradas (compras)",
-    "sales": "Alerta de crescimento de saídas (vendas)",
-}
-METRIC_SUBJECTS = {
-    "headcount": "Crescimento de empregados detectado",
-    "purchases": "Crescimento de entradas (compras) detectado",
-    "sales": "Crescimento de saídas (vendas) detectado",
+    "headcount": "Empregados: empresas que atingiram o limite de crescimento",
+    "purchases": "Entradas (compras): empresas que atingiram o limite de crescimento",
+    "sales": "Saídas (vendas): empresas que atingiram o limite de crescimento",
 }
+# The rule that compares with the first snapshot, and what stands after its percentages.
+FIRST_RULE = "vs_first"
+FIRST_RULE_MARK = " (desde o início)"
 # Column headers of the alert table: code, tax id, company, previous, current, growth.
 LINE_HEADERS = ("Código", "CNPJ", "Empresa", "Anterior", "Atual", "Crescimento")
 
@@ -47,12 +44,17 @@ def alert_line(
     prev_value: Column | str = "prev_value",
     value: Column | str = "value",
     growth: Column | str = "growth_prev",
+    rule: Column | str | None = None,
 ) -> Column:
     """One table row per alert: id, tax id, name, previous, current, growth %.
 
     Text cells are escaped; a NULL cell shows as empty; accents and blanks are
-    kept as stored.
+    kept as stored. With ``rule``, the percentages of the first-snapshot rule
+    are marked as such.
     """
+    percent = percent_text(growth)
+    if rule is not None:
+        percent = F.concat(percent, F.when(_col(rule) == FIRST_RULE, F.lit(FIRST_RULE_MARK)).otherwise(F.lit("")))
     return F.concat(
         F.lit("<tr>"),
         _cell(_col(company_id).cast("string")),
@@ -60,7 +62,7 @@ def alert_line(
         _cell(html_escape(name)),
         _cell(_col(prev_value).cast("string"), right=True),
         _cell(_col(value).cast("string"), right=True),
-        _cell(percent_text(growth), right=True),
+        _cell(percent, right=True),
         F.lit("</tr>"),
     )
 
@@ -93,7 +95,7 @@ def message_body(metric: Column | str, lines: Column | str) -> Column:
     metric = _col(metric)
     title = F.coalesce(
         F.create_map(*[F.lit(x) for kv in METRIC_TITLES.items() for x in kv])[metric],
-        F.concat(F.lit("Alerta de crescimento: "), metric),
+        F.concat(F.lit("Limite de crescimento atingido: "), metric),
     )
     return F.concat(
         F.lit("<html><body><h1>"),

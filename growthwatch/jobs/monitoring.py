@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.functions import ntz, percent_text
@@ -14,8 +14,6 @@ from growthwatch.plans.monitor import PERSIST_ALL, MonitorSettings, full_history
 from growthwatch.sources.sinks import write_partition
 
 P = NOVEMBER_2026
-# Largest number of alert lines in one digest message before it is paged.
-DIGEST_MAX_LINES = 10_000
 COMPARISON = ["company_id", "period", "tax_id", "value", "first_value", "prev_value", "growth_first", "growth_prev", "status"]
 
 
@@ -65,36 +63,29 @@ def alert_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per metric of the run listing its alerting companies."""
     found = alerts(_comparison(Tables(spark, data_dir), METRICS), (VS_LAST,), P.threshold)
-    # Paging needs the line count before the digest is built: the lines are
-    # written once (so the digest does not recompute the run) and counted
-    # per metric while they are written.
-    per_metric = Observation("digest_lines")
-    counted = alert_rows(found).observe(per_metric, *[F.count_if(F.col("metric") == F.lit(m)).alias(m) for m in METRICS])
-    path = write_partition(counted, output_dir(spark, "alert_digest", data_dir, "lines"), {"run_id": P.run_id})
-    largest = max(per_metric.get.values(), default=0)
-    pages = max(1, -(-largest // DIGEST_MAX_LINES))
-    return digests(spark.read.parquet(path), P.run_id, pages).select("metric", "run_id", "alerts", "body")
+    return digests(alert_rows(found), P.run_id).select("metric", "run_id", "alerts", "body")
 
 
 def _run(spark, data_dir, job: str, metrics, p: RunParams = P, **settings):
     t = Tables(spark, data_dir)
     paths = paths_for(spark, job, data_dir)
-    s = MonitorSettings(run_id=p.run_id, run_ts=p.run_ts, metrics=tuple(metrics), threshold=p.threshold, **settings)
+    s = MonitorSettings(run_id=p.run_id, run_ts=p.run_ts, metrics=tuple(metrics), **{"threshold": p.threshold, **settings})
     history = full_history(spark, t.snapshot, paths)
     routes = t.alert_route if s.notify != "none" else None
     registry = t.registry if s.guard else None
     return run_monitor(spark, t.measures(metrics, p), history, s, paths, routes=routes, registry=registry)
 
 
-def monitor_month(spark: SparkSession, data_dir: str, month: str, metrics=METRICS, job: str = "monitor", **settings):
+def monitor_month(spark: SparkSession, data_dir: str, month: str, metrics=METRICS, job: str = "monitor", codes: tuple[int, ...] = P.codes, **settings):
     """Run the monitor for calendar month ``YYYY-MM`` with the same code as the scheduled run.
 
     ``settings`` are :class:`MonitorSettings` fields (``persist``, ``guard``,
-    ``notify``, ``rules``, ...). The snapshots a persisting run stores go to
+    ``notify``, ``rules``, ``threshold``, ...); ``codes`` are the leave codes
+    that end an employment. The snapshots a persisting run stores go to
     the job's own history, so running the months in order builds a history
     each later month compares against. Returns the :class:`MonitorResult`.
     """
-    return _run(spark, data_dir, job, metrics, RunParams.for_month(month), **settings)
+    return _run(spark, data_dir, job, metrics, RunParams.for_month(month, codes=codes), **settings)
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.functions import growth, reaches
+from growthwatch.functions.text import FIRST_RULE
 from growthwatch.operators.history import attach_baselines, baselines
 
 DEFAULT_THRESHOLD = Decimal("0.20")
 VS_LAST = "vs_last"
-VS_FIRST = "vs_first"
+VS_FIRST = FIRST_RULE
 _RULE_BASE = {VS_LAST: ("prev_value", "growth_prev"), VS_FIRST: ("first_value", "growth_first")}
 
 

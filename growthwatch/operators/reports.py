@@ -1,12 +1,9 @@
 """Alert lines, digests, outbox messages and run summaries.
 
 A digest concatenates the alert lines of one metric and run, ordered by
-period then company id, under a title naming the metric. ``listagg ...
-WITHIN GROUP`` builds it as a (partial) aggregate. A digest is meant to be
-read by a person, so a very large one is split into ``pages`` (the monitor
-sizes them from the alert counts it observes while writing the alerts):
-page numbers come from a hash of the company id, which spreads the lines of
-one metric over several aggregation groups instead of a single task.
+period, company id and rule, under a title naming the metric. The lines are
+first joined per period and range of company ids, and those pieces then in
+order, so no task sorts all lines of a metric.
 """
 
 from __future__ import annotations
@@ -17,31 +14,32 @@ from pyspark.sql import functions as F
 from growthwatch.functions import alert_line, message_body
 from growthwatch.operators.joins import small_side
 
-DIGEST_ORDER = "period ASC NULLS FIRST, company_id ASC"
+# Company ids whose lines are joined in one piece.
+COMPANY_RANGE = 1_000
 
 
 def alert_rows(alerts: DataFrame) -> DataFrame:
-    """Alerts with their display ``line`` (escaped id, tax id, name, values, percent)."""
-    return alerts.withColumn("line", alert_line(growth="growth"))
+    """Alerts with their display ``line`` (escaped id, tax id, name, values, percent).
+
+    The previous value is the one that the alert's rule compares with.
+    """
+    return alerts.withColumn("line", alert_line(prev_value="base_value", growth="growth", rule="rule"))
 
 
-def digests(lines: DataFrame, run_id: str, pages: int = 1) -> DataFrame:
-    """One digest per (metric, page): alert count and message body.
+def digests(lines: DataFrame, run_id: str) -> DataFrame:
+    """One digest per metric: alert count and message body.
 
     A metric without alert lines has no row, so nothing is sent for it.
     """
-    page = F.lit(0).cast("bigint") if pages <= 1 else F.pmod(F.xxhash64("company_id"), F.lit(pages))
-    grouped = lines.withColumn("page", page).groupBy("metric", "page").agg(
+    pieces = lines.withColumn("piece", F.floor(F.col("company_id") / COMPANY_RANGE)).groupBy("metric", "period", "piece").agg(
         F.count(F.lit(1)).alias("alerts"),
-        F.expr(f"listagg(line, '') WITHIN GROUP (ORDER BY {DIGEST_ORDER})").alias("lines"),
+        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY company_id ASC NULLS FIRST, rule DESC)").alias("lines"),
     )
-    return grouped.select(
-        "metric",
-        F.lit(run_id).alias("run_id"),
-        "page",
-        "alerts",
-        message_body("metric", "lines").alias("body"),
+    grouped = pieces.groupBy("metric").agg(
+        F.sum("alerts").alias("alerts"),
+        F.expr("listagg(lines, '') WITHIN GROUP (ORDER BY period ASC NULLS FIRST, piece ASC NULLS FIRST)").alias("lines"),
     )
+    return grouped.select("metric", F.lit(run_id).alias("run_id"), "alerts", message_body("metric", "lines").alias("body"))
 
 
 SENT = "sent"
@@ -64,11 +62,10 @@ def address(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def per_alert_messages(lines: DataFrame, run_id: str) -> DataFrame:
-    """One message per alert line instead of a digest; the page is the company id."""
+    """One message per alert line instead of a digest."""
     return lines.select(
         "metric",
         F.lit(run_id).alias("run_id"),
-        F.col("company_id").cast("bigint").alias("page"),
         "company_id",
         "period",
         F.lit(1).cast("bigint").alias("alerts"),

@@ -74,7 +74,7 @@ class MonitorSettings:
     ``notify``: one digest per metric, one message per alert, or none.
     ``persist``: store no rows, only alerting rows, or every measured row.
     ``seed_new``: also store companies without history. ``guard``: store only
-    tax ids present in the registry. ``max_lines``: page digests above this.
+    tax ids present in the registry.
     """
 
     run_id: str
@@ -86,7 +86,6 @@ class MonitorSettings:
     persist: str = PERSIST_NONE
     seed_new: bool = True
     guard: bool = False
-    max_lines: int | None = 10_000
 
     def __post_init__(self):
         if self.notify not in NOTIFY_CHOICES:
@@ -166,12 +165,9 @@ def run_monitor(
     audited = compare(measure, seen, s.threshold).withColumn("audit", audit_line())
     comparison = _write_and_read(spark, audited, paths.table("comparison"), s.run_id, counts, "measured")
 
-    # The alerts write also observes each metric's last-snapshot alerts, which
-    # sizes the digest pages without another pass.
     per_metric = Observation(f"alerts_by_metric_{s.run_id}")
-    in_digest = (F.col("rule") == F.lit(VS_LAST)) if VS_LAST in s.rules else F.lit(True)
     found_rows = alerts(comparison, s.rules, s.threshold).observe(
-        per_metric, *[F.count_if((F.col("metric") == F.lit(m)) & in_digest).alias(m) for m in s.metrics]
+        per_metric, *[F.count_if(F.col("metric") == F.lit(m)).alias(m) for m in s.metrics]
     )
     found = _write_and_read(spark, found_rows, paths.table("alerts"), s.run_id, counts, "alerts")
     counts["alerts_by_metric"] = dict(per_metric.get)
@@ -223,13 +219,11 @@ def _notify(
 ) -> DataFrame:
     if s.notify == "none":
         return found.limit(0)
-    lines = alert_rows(found.where(F.col("rule") == F.lit(VS_LAST)) if VS_LAST in s.rules else found)
+    lines = alert_rows(found)
     if s.notify == "per_alert":
         messages = per_alert_messages(lines, s.run_id)
     else:
-        largest = max(counts.get("alerts_by_metric", {}).values(), default=0)
-        pages = max(1, -(-largest // s.max_lines)) if s.max_lines else 1
-        messages = digests(lines, s.run_id, pages)
+        messages = digests(lines, s.run_id)
     if routes is None:
         return _write_and_read(spark, messages, paths.table("outbox"), s.run_id, counts, "messages")
     return _write_outbox(spark, address(messages, routes), paths.table("outbox"), s.run_id, counts)

@@ -13,8 +13,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from growthwatch.functions.text import FIRST_RULE_MARK
 from growthwatch.operators.compare import VS_FIRST, VS_LAST
 from growthwatch.operators.measures import monthly_measure
+from growthwatch.operators.reports import digests
 from growthwatch.plans.monitor import PERSIST_ALL, MonitorPaths, MonitorSettings, full_history, run_monitor
 from growthwatch.schemas import ALERT_ROUTE, REGISTRY, SNAPSHOT
 from tests.frames import frame
@@ -117,8 +119,8 @@ def test_missing_route_is_reported(spark, scratch):
 
 def test_per_alert_messages(spark, scratch):
     result = _run(spark, scratch, notify="per_alert")
-    got = sorted((r["company_id"], r["page"]) for r in result.messages.collect())
-    assert got == [(1, 1), (3, 3)]
+    got = sorted((r["company_id"], r["alerts"]) for r in result.messages.collect())
+    assert got == [(1, 1), (3, 1)]
 
 
 def test_no_alerts_no_message(spark, scratch):
@@ -186,12 +188,21 @@ def test_months_in_order_build_on_each_other(spark, scratch):
     assert march[4] == (Decimal("210.00"), Decimal("100.00"), "ok")
 
 
-def test_large_digest_is_paged_without_losing_lines(spark, scratch):
-    result = _run(spark, scratch, rules=(VS_LAST,), max_lines=1)
-    pages = result.messages.collect()
-    assert len(pages) == 2 and sum(p["alerts"] for p in pages) == 2
-    bodies = "".join(p["body"] for p in pages)
-    assert bodies.count("<tr><td>1</td>") == 1 and bodies.count("<tr><td>3</td>") == 1
+def test_digest_keeps_the_order_over_several_company_ranges(spark):
+    ids = [5, 999, 1000, 1001, 25_000, 70_003]
+    rows = [("sales", 1, company, "vs_last", f"[{company}]") for company in reversed(ids)] + [("sales", None, 7, "vs_last", "[7]")]
+    lines = spark.createDataFrame(rows, "metric string, period int, company_id bigint, rule string, line string")
+    digest = digests(lines, "2026-02").collect()
+    assert [(row["metric"], row["alerts"]) for row in digest] == [("sales", 7)]
+    assert "".join(f"[{company}]" for company in [7, *ids]) in digest[0]["body"]
+
+
+def test_messages_carry_the_alerts_of_every_rule(spark, scratch):
+    both = _run(spark, scratch, rules=(VS_LAST, VS_FIRST)).messages.first()
+    last = _run(spark, f"{scratch}/last", rules=(VS_LAST,)).messages.first()
+    first = _run(spark, f"{scratch}/first", rules=(VS_FIRST,)).messages.first()
+    assert both["alerts"] == last["alerts"] + first["alerts"]
+    assert first["body"].count(FIRST_RULE_MARK) == first["alerts"] and FIRST_RULE_MARK not in last["body"]
 
 
 def test_run_log_records_settings_and_counts(spark, scratch):
