@@ -4,11 +4,14 @@ Re-running a job must replace what the earlier attempt wrote, never add to
 it. Runs are therefore written into their own partition folder with Spark's
 overwrite mode, so a replay (after a stop at any point) leaves exactly the
 rows of one clean run. Registry versions are immutable folders; a new one
-appears only when Spark commits the write job.
+appears only when it is recorded as published.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,35 +51,44 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         raise
 
 
+PUBLISHED = "version string, attempt string, published_at bigint"
+
+
+def _published(spark: SparkSession, base: str) -> DataFrame:
+    return read_or_empty(spark, f"{base.rstrip('/')}/published", PUBLISHED)
+
+
 def publish_version(df: DataFrame, base: str, version: str) -> str:
     """Write ``df`` as version ``version`` of a versioned table below ``base``.
 
-    Versions are folders ``version=<label>``; labels sort in publication
-    order. Readers see a version only after Spark's job commit, so the
-    previous version stays intact and current until the new one is complete.
-    Writing the same label again replaces that version.
+    Every attempt gets a folder of its own and counts only once it is recorded
+    in the table ``published``, so a failed one leaves all versions as they
+    were. Labels sort in publication order. Publishing a label again replaces
+    that version for later readers.
     """
-    return write_partition(df, base, {"version": version})
+    attempt = uuid.uuid4().hex
+    path = f"{base.rstrip('/')}/attempts/{attempt}"
+    df.write.parquet(path)
+    record = df.sparkSession.createDataFrame([(version, attempt, time.time_ns())], PUBLISHED)
+    record.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/published")
+    return path
 
 
 def latest_version(spark: SparkSession, base: str, before: str | None = None) -> str | None:
-    """Label of the newest published version below ``base`` (older than ``before``), or None.
-
-    Only the partition folder names are read, never the data.
-    """
-    try:
-        versions = spark.read.option("basePath", base).parquet(base).select(F.col("version").cast("string").alias("v"))
-    except AnalysisException:
-        return None
+    """Label of the newest published version below ``base`` (older than ``before``), or None."""
+    versions = _published(spark, base)
     if before is not None:
-        versions = versions.where(F.col("v") < F.lit(before))
-    row = versions.agg(F.max("v").alias("v")).first()
-    return None if row is None else row["v"]
+        versions = versions.where(F.col("version") < F.lit(before))
+    return versions.agg(F.max("version")).first()[0]
 
 
 def read_version(spark: SparkSession, base: str, version: str, schema: T.StructType) -> DataFrame:
     """Read one published version with its declared schema."""
-    return spark.read.schema(schema).parquet(_partition_path(base, {"version": version}))
+    attempts = _published(spark, base).where(F.col("version") == F.lit(version))
+    attempt = attempts.agg(F.max_by("attempt", "published_at")).first()[0]
+    if attempt is None:
+        raise ValueError(f"no version {version!r} below {base}")
+    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/attempts/{attempt}")
 
 
 def export_delimited(df: DataFrame, path: str, *, sep: str = ",") -> bool:
@@ -109,5 +121,6 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )

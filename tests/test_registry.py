@@ -7,10 +7,13 @@ wins), and 009 is left alone.
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from growthwatch.operators import registry as reg
 from growthwatch.plans.registry_sync import SyncPaths, sync_registry
 from growthwatch.schemas import REGISTRY
-from growthwatch.sources.sinks import read_delimited
+from growthwatch.sources.sinks import export_delimited, latest_version, publish_version, read_delimited, read_version
 from tests.frames import frame
 from tests.rows import assert_same_rows
 from tests.test_extracts import COMPANIES, COMPANY
@@ -104,3 +107,21 @@ def test_conform_adds_phone_and_turns_nan_into_null(spark):
     assert row["phone"] == "" and row["name"] == "Alfa"
     nan_row = reg.nan_to_null(extract).first()
     assert nan_row["score"] is None
+
+
+def test_failed_publish_keeps_the_version_before(spark, scratch):
+    schema = "id bigint, name string"
+    read = lambda: [tuple(row) for row in read_version(spark, scratch, "007", schema).collect()]
+    publish_version(spark.createDataFrame([(1, "a")], schema), scratch, "007")
+    broken = spark.createDataFrame([(2, "b")], schema).withColumn("name", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish_version(broken, scratch, "007")
+    assert read() == [(1, "a")] and latest_version(spark, scratch) == "007"
+    publish_version(spark.createDataFrame([(3, "c")], schema), scratch, "007")
+    assert read() == [(3, "c")] and latest_version(spark, scratch, before="007") is None
+
+
+def test_export_reads_back_line_breaks_quotes_and_blanks(spark, scratch):
+    rows = [('a "quoted", name', "007"), ("two\nlines", " padded "), ("back\\slash", "1")]
+    export_delimited(spark.createDataFrame(rows, "name string, code string"), f"{scratch}/export")
+    assert sorted(map(tuple, read_delimited(spark, f"{scratch}/export", "name string, code string").collect())) == sorted(rows)
