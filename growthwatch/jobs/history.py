@@ -69,8 +69,8 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = backfill_rows(monthly_series(t.purchase, t.company), t.company, "purchases", BACKFILL_START, BACKFILL_END)
     path = output_dir(spark, "history_backfill", data_dir, "history")
-    rows.write.mode("overwrite").partitionBy("metric").parquet(path)
-    stored = spark.read.parquet(path).where(F.col("metric") == "purchases")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("metric").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path).where(F.col("metric") == "purchases")
     return stored.select("metric", "company_id", "tax_id", "period", "value", "snapshot_ts")
 
 
@@ -79,8 +79,8 @@ def headcount_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = headcount_history(t.employee, t.employee_leave, t.company, BACKFILL_START, BACKFILL_END, P.codes)
     path = output_dir(spark, "headcount_history_backfill", data_dir, "history")
-    rows.write.mode("overwrite").partitionBy("metric").parquet(path)
-    stored = spark.read.parquet(path).where(F.col("metric") == "headcount")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("metric").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path).where(F.col("metric") == "headcount")
     return stored.select("metric", "company_id", "tax_id", "period", "value", "snapshot_ts")
 
 

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from growthwatch.operators.quality import tag_invalid
 from growthwatch.schemas import INPUTS
@@ -47,7 +48,8 @@ def ingest(
         paths = list(pool.map(lambda n: ingest_table(spark, data_dir, n, out_root), names))
     counts = None
     for name, path in zip(names, paths):
-        written = spark.read.parquet(path).groupBy().agg(
+        # With a schema, a table without rows can be read as well.
+        written = spark.read.schema("quality string").parquet(path).groupBy().agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("quality") == "valid").alias("rows_valid"),
             F.count_if(F.col("quality") == "rejected").alias("rows_rejected"),
@@ -60,4 +62,5 @@ def ingest(
 def typed_copy(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The valid rows of an ingested table, with its declared columns."""
     spec = INPUTS[name]
-    return spark.read.parquet(f"{out_root.rstrip('/')}/{name}").where(F.col("quality") == "valid").select(*spec.columns)
+    schema = T.StructType([*spec.schema.fields, T.StructField("quality", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out_root.rstrip('/')}/{name}").where(F.col("quality") == "valid").select(*spec.columns)

@@ -54,3 +54,10 @@ def test_ingest_counts_and_typed_copies(spark, scratch, odd_dir):
         assert typed_copy(spark, scratch, name).count() == valid
     assert os.path.isdir(os.path.join(scratch, "purchase", "quality=valid"))
     assert typed_copy(spark, scratch, "purchase").columns == PURCHASE.columns
+
+
+def test_table_without_rows_is_ingested(spark, scratch, sf001):
+    spark.read.parquet(f"{sf001}/snapshot.parquet").limit(0).write.parquet(f"{scratch}/in/snapshot.parquet")
+    counts = ingest(spark, f"{scratch}/in", f"{scratch}/out", ["snapshot"]).collect()
+    assert [tuple(row) for row in counts] == [("snapshot", 0, 0, 0)]
+    assert typed_copy(spark, f"{scratch}/out", "snapshot").count() == 0
