@@ -1,19 +1,17 @@
-"""Declared schemas of the ERP inputs, the stored tables and the derived tables.
+"""Declared schemas of the ERP inputs and the stored tables.
 
 Each input table has a column list with types, the columns that must never be
-NULL, and its declared key. ``key_copies`` marks tables where rows sharing the
-key are exact copies of each other (a repeated row is legal, a key holding two
-different rows is not).
+NULL, and its declared key. Exact repeats of a row are legal; a key that holds
+different rows is not.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
-MONEY_TOTAL = T.DecimalType(28, 2)
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -26,8 +24,6 @@ class TableSpec:
     schema: T.StructType
     not_null: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
-    key_copies: bool = False
-    extra: dict = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -93,7 +89,6 @@ EMPLOYEE = TableSpec(
     _struct(("company_id", T.LongType()), ("employee_id", T.LongType()), ("admission_date", T.DateType())),
     not_null=("admission_date", "company_id", "employee_id"),
     key=("company_id", "employee_id"),
-    key_copies=True,
 )
 
 EMPLOYEE_LEAVE = TableSpec(
@@ -119,7 +114,6 @@ PURCHASE = TableSpec(
     ),
     not_null=("company_id", "entry_id", "posted_ts"),
     key=("entry_id",),
-    key_copies=True,
 )
 
 SALE = TableSpec(
@@ -162,40 +156,3 @@ INPUTS: dict[str, TableSpec] = {
         SNAPSHOT,
     )
 }
-
-# History rows written by the monitor. ``snapshot_id`` is NULL for rows the
-# monitor appends; ``period`` and ``company_id`` break ties between rows of
-# one run. ``metric`` and ``run_id`` are the partition columns of the store.
-HISTORY_ROW = _struct(
-    ("snapshot_id", T.LongType()),
-    ("tax_id", T.StringType()),
-    ("company_id", T.LongType()),
-    ("period", T.DateType()),
-    ("value", MONEY),
-    ("snapshot_ts", T.TimestampNTZType()),
-)
-
-# One measured value per company (and month for the monthly metrics).
-MEASURE = _struct(
-    ("metric", T.StringType()),
-    ("company_id", T.LongType()),
-    ("tax_id", T.StringType()),
-    ("name", T.StringType()),
-    ("period", T.DateType()),
-    ("value", MONEY),
-)
-
-COMPARISON_COLUMNS = [
-    "metric",
-    "company_id",
-    "period",
-    "tax_id",
-    "name",
-    "value",
-    "first_value",
-    "prev_value",
-    "growth_first",
-    "growth_prev",
-    "has_history",
-    "status",
-]
