@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,13 +126,16 @@ def audit(nodes: DataFrame) -> DataFrame:
     shared = nodes.sparkSession.sparkContext.broadcast(picked)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
         for batch in batches:
-            if batch.num_rows and asked.num_rows:
-                cosines = unpack(asked.column("unit")) @ unpack(batch.column("unit")).T
-                linked = (cosines >= SIMILARITY) & (asked.column("space").to_numpy()[:, None] == batch.column("space").to_numpy())
-                linked &= asked.column("node").to_numpy()[:, None] != batch.column("node").to_numpy()
-                counts = linked @ batch.column("copies").to_numpy()
+            # Only vectors of equal length can be multiplied.
+            for size in pc.unique(pc.binary_length(batch.column("unit"))).to_pylist():
+                asked, others = (rows.filter(pc.equal(pc.binary_length(rows.column("unit")), size)) for rows in (shared.value, batch))
+                if not asked.num_rows:
+                    continue
+                linked = unpack(asked.column("unit")) @ unpack(others.column("unit")).T >= SIMILARITY
+                linked &= asked.column("space").to_numpy()[:, None] == others.column("space").to_numpy()
+                linked &= asked.column("node").to_numpy()[:, None] != others.column("node").to_numpy()
+                counts = linked @ others.column("copies").to_numpy()
                 yield pa.RecordBatch.from_arrays([asked.column("node").combine_chunks(), pa.array(counts.astype(np.int64))], ["node", "true_links"])
 
     return nodes.mapInArrow(count, "node long, true_links long").groupBy("node").agg(F.sum("true_links").alias("true_links")).checkpoint()
