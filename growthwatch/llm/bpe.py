@@ -25,9 +25,9 @@ from growthwatch.llm.hashing import blocks
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries that a worker's memo of words or pairs may reach before it is cut back.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 250_000
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 # A rank after all others, of pairs that do not merge.
 NEVER = 1 << 40
 
@@ -202,7 +202,7 @@ def decode(rows: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "deco
     lines = rows.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = text_encoder(lines.value).encoder.tokens
+        tokens = {rank: token for token, rank in read_ranks(lines.value).items()}
         for batch in batches:
             lists = batch.column(ids)
             texts = [b"".join([tokens[i] for i in lists[row].values.to_numpy()]) if lists[row].is_valid else b"" for row in range(len(lists))]
