@@ -56,7 +56,11 @@ class PrefixHash:
         np.cumsum(BYTE_VALUES[data] * powers(base, len(data)), out=self.sums[1:])
 
     def span(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        return mix(self.raw(starts, ends))
+
+    def raw(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes that are equal for equal spans, but not spread over all bits."""
+        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
 
     def every(self, length: int) -> np.ndarray:
         """The hash of each span of ``length`` bytes, by start."""

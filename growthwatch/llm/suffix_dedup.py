@@ -125,8 +125,8 @@ def split_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 class Suffixes:
     """Suffixes of a byte array, compared on their first LENGTH bytes."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray):
-        self.data, self.starts, self.prefix = data, starts, PrefixHash(data)
+    def __init__(self, data: np.ndarray, prefix: PrefixHash, starts: np.ndarray):
+        self.data, self.prefix, self.starts = data, prefix, starts
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The length of the common beginning, by binary search on prefix hashes."""
@@ -134,7 +134,7 @@ class Suffixes:
         length, step = np.zeros(len(a), np.int64), 64
         while step:
             longer = np.minimum(length + step, LENGTH)
-            same = self.prefix.span(a + length, a + longer) == self.prefix.span(b + length, b + longer)
+            same = self.prefix.raw(a + length, a + longer) == self.prefix.raw(b + length, b + longer)
             length = np.where(same, longer, length)
             step //= 2
         return length
@@ -179,6 +179,15 @@ class Suffixes:
             width *= 2
 
 
+def recurring(hashes: np.ndarray) -> np.ndarray:
+    """The places of values that occur more than once."""
+    order = np.argsort(hashes, kind="stable")
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:][equal]] = again[order[:-1][equal]] = True
+    return np.flatnonzero(again)
+
+
 def sort_differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of surroundings that share an anchor; a passage equal to an earlier one is removed text."""
     for table in whole_groups(batches, "gram"):
@@ -190,12 +199,16 @@ def sort_differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         owner = np.repeat(np.arange(len(pieces)), counts)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts = (np.cumsum(sizes) - sizes)[owner] + within
+        # A passage whose hash does not recur here equals no other.
+        prefix = PrefixHash(data)
+        kept = recurring(prefix.every(LENGTH)[starts])
+        owner, within, starts = owner[kept], within[kept], starts[kept]
         # Equal passages have their anchor at the same distance.
         away = at[owner] - within
         order = np.lexsort((within, owner, away, firsts(gram)[owner]))
         owner, within, starts, away = owner[order], within[order], starts[order], away[order]
         segment = firsts(gram[owner], away)
-        suffixes = Suffixes(data, starts)
+        suffixes = Suffixes(data, prefix, starts)
         order = suffixes.sort(segment)
         same = np.zeros(len(order), bool)
         same[1:] = (segment[1:] == segment[:-1]) & (suffixes.common(order[1:], order[:-1]) == LENGTH)
@@ -245,15 +258,15 @@ def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """
     shared_dir(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    keyed = documents.withColumns({"doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "part": F.xxhash64(text).cast("string").substr(-4, 4).cast("short")})
-    texts = keyed.select("doc", "part", "text")
-    found = texts.mapInArrow(find_anchors, ANCHORS)
+    keyed = documents.withColumns({"doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "part": F.xxhash64(text).bitwiseAND(0x7FFF).cast("short")})
+    found = keyed.select("doc", "part", "text").mapInArrow(find_anchors, ANCHORS)
     # Removed text has no gram; it is spread over all tasks on its way through.
     dealt = found.repartition(F.coalesce("gram", F.xxhash64("doc", "low"))).sortWithinPartitions("gram", "context", "doc", "part", "low")
     judged = dealt.mapInArrow(split_repeats, ANCHORS).checkpoint()
     places = judged.where("gram is not null").groupBy("doc", "part").agg(F.collect_list(F.struct("gram", "low", "high", "at")).alias("places"))
-    near = texts.join(places, ["doc", "part"]).dropDuplicates(["doc", "part"])
-    near = near.mapInArrow(cut_surroundings, "gram long, doc long, part short, low int, at short, bytes binary")
+    # All columns are kept here too, so that both joins read one shuffle of the texts.
+    near = keyed.join(places, ["doc", "part"]).mapInArrow(cut_surroundings, "gram long, doc long, part short, low int, at short, bytes binary")
+    near = near.dropDuplicates(["gram", "doc", "part", "low"])
     sorted_ = near.repartition("gram").sortWithinPartitions("gram", "doc", "part", "low").mapInArrow(sort_differing, ANCHORS)
     removed = judged.where("gram is null").union(sorted_).groupBy("doc", "part").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
     joined = keyed.join(removed, ["doc", "part"], "left").drop("doc", "part", "kept", "n_removed", "n_spans")
