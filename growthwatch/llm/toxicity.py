@@ -19,6 +19,8 @@ EXAMPLES_PER_LABEL = 8000
 TERMS = 1024
 TERM_TEXTS = 5
 TERM_EVIDENCE = 25.0
+# How many times as common a term must be in texts of one label as in the others.
+TERM_LIFT = 10.0
 # Besides whole words, their first 4 to 6 bytes are terms, for words with changing endings.
 STEMS = (4, 5, 6)
 NEIGHBOURS = 15
@@ -135,7 +137,10 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     texts = F.col("a") + F.col("b")
     expected = texts * toxic_size / total
     evidence = (F.col("a") - expected) ** 2 / (expected * (1 - texts / (total + 1)) * max(clean_size / total, 1e-9) + 1e-9)
-    chosen = terms.where(texts >= TERM_TEXTS).withColumn("e", evidence).where(F.col("e") > TERM_EVIDENCE).orderBy(F.desc("e"), "term").limit(TERMS).select("term", texts.alias("n")).collect()
+    # Common words stand in more of the longer texts, which is no sign of either label.
+    shares = [(F.col(name) + 0.5) / (size + 1) for name, size in (("a", toxic_size), ("b", clean_size))]
+    clear_sign = F.greatest(*shares) >= TERM_LIFT * F.least(*shares)
+    chosen = terms.where((texts >= TERM_TEXTS) & clear_sign).withColumn("e", evidence).where(F.col("e") > TERM_EVIDENCE).orderBy(F.desc("e"), "term").limit(TERMS).select("term", texts.alias("n")).collect()
     table = TermTable(np.array([row.term for row in chosen], np.int64).view(U64), np.log(1 + total / np.array([row.n for row in chosen], float)))
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
