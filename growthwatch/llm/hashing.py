@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 # One random 64-bit value per byte value, so that hashes do not depend on byte order.
 BYTE_VALUES = np.random.default_rng(20240131).integers(1, 2**63, 256, dtype=np.uint64) * U64(2) + U64(1)

@@ -25,6 +25,8 @@ from growthwatch.session import shared_dir
 LENGTH = 100
 GRAM = 32
 LOW_BITS = U64(0xFFFFFFFF)
+# Texts in which equal surroundings are merged before they are shuffled.
+MERGED_BYTES = 1 << 21
 
 ANCHORS = "gram long, context long, doc long, part short, low int, high int, at short"
 FIELDS = ["gram", "context", "doc", "part", "low", "high", "at"]
@@ -57,7 +59,7 @@ def anchors(block: Block) -> tuple[np.ndarray, ...]:
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors with their surroundings. Of equal ones in a block only the first goes on; the others are removed text (null gram)."""
     for batch in batches:
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), MERGED_BYTES):
             at, low, high, gram, context = anchors(block)
             part = batch.slice(block.first, block.count)
             docs, parts = part.column("doc").to_numpy(), part.column("part").to_numpy()
