@@ -12,10 +12,6 @@ SELECT 'federal_unit' AS table_name, count(*) AS rows_in,
        count(*) FILTER (WHERE NOT bad) AS rows_valid, count(*) FILTER (WHERE bad) AS rows_rejected
 FROM (SELECT (t.name IS NULL OR t.state_code IS NULL OR t.state_id IS NULL OR t.state_id IN (SELECT state_id FROM federal_unit GROUP BY state_id HAVING count(DISTINCT ROW(state_id, state_code, name)) > 1)) AS bad FROM federal_unit t)
 UNION ALL
-SELECT 'alert_route' AS table_name, count(*) AS rows_in,
-       count(*) FILTER (WHERE NOT bad) AS rows_valid, count(*) FILTER (WHERE bad) AS rows_rejected
-FROM (SELECT (t.metric IS NULL OR t.recipients IS NULL OR t.sender IS NULL OR t.subject IS NULL OR t.metric IN (SELECT metric FROM alert_route GROUP BY metric HAVING count(DISTINCT ROW(metric, sender, recipients, subject)) > 1)) AS bad FROM alert_route t)
-UNION ALL
 SELECT 'registry' AS table_name, count(*) AS rows_in,
        count(*) FILTER (WHERE NOT bad) AS rows_valid, count(*) FILTER (WHERE bad) AS rows_rejected
 FROM (SELECT (t.name IS NULL OR t.phone IS NULL OR t.tax_id IS NULL OR t.tax_id IN (SELECT tax_id FROM registry GROUP BY tax_id HAVING count(DISTINCT ROW(tax_id, name, state_code, city, phone)) > 1)) AS bad FROM registry t)
