@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.llm import bpe, decontamination, jaccard, suffix_dedup, toxicity
 from growthwatch.llm.queries import held_out, table, vocabulary
-from growthwatch.session import job_dir
+from growthwatch.session import job_dir, shared_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +38,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids and their number; the text is the one that the ids decode to."""
+    """Add the token ids and their number; the text is the one that the ids decode to.
+
+    The ids are stored before they are decoded, so that a task runs one Python
+    worker at a time and a lost decoding task does not encode again.
+    """
     ranks = vocabulary()
-    coded = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    shared_dir(spark)
+    coded = bpe.decode(bpe.encode(docs, ranks).drop("text").checkpoint(), ranks)
     return coded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("ids").cast("long")}).select(*docs.columns, "ids", "n_tokens")
 
 
