@@ -5,6 +5,7 @@ Examples::
     python -m growthwatch monitor --data /data/erp --month 2026-11 --persist all --guard
     python -m growthwatch sync-registry --data /data/erp --version 2026-11
     python -m growthwatch ingest --data /data/erp
+    python -m growthwatch extract purchases --data /data/erp --start 2026-01-01 --end 2026-06-30 --company 12
     python -m growthwatch job purchases_alert_check --data /data/erp --out /data/reports/alerts
 
 Outputs go below ``spark.checkpoint.dir`` (or ``--output-root``); each
@@ -17,6 +18,7 @@ import argparse
 import inspect
 import json
 import sys
+from decimal import Decimal
 
 from growthwatch.session import OUTPUT_ROOT_KEY, build_session
 
@@ -54,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--guard", action="store_true", help="store only tax ids present in the registry")
     m.add_argument("--no-seed", action="store_true", help="do not store companies without history")
     m.add_argument("--first-rule", action="store_true", help="also alert against the first snapshot")
+    m.add_argument("--threshold", type=Decimal, default=Decimal("0.20"), help="growth that alerts, e.g. 0.30")
+    m.add_argument("--codes", default="8", help="comma-separated leave codes that end an employment")
     m.add_argument("--job", default="monitor", help="name of the output folder of this monitor")
 
     r = sub.add_parser("sync-registry", help="bring the client registry in line with the ERP")
@@ -64,10 +68,17 @@ def _parser() -> argparse.ArgumentParser:
     i = sub.add_parser("ingest", help="validate the input tables and store typed copies")
     i.add_argument("--data", required=True)
 
+    e = sub.add_parser("extract", help="export purchases, sales or invoices of a period as delimited text")
+    e.add_argument("name", choices=["purchases", "sales", "invoices"])
+    e.add_argument("--data", required=True)
+    e.add_argument("--start", required=True, help="first day, YYYY-MM-DD")
+    e.add_argument("--end", required=True, help="last day, YYYY-MM-DD")
+    e.add_argument("--company", type=int, help="company id (default: all; invoices need one)")
+
     j = sub.add_parser("job", help="run one named job of the scheduled run")
     j.add_argument("name")
     j.add_argument("--data", required=True)
-    j.add_argument("--out", help="write the result here as Parquet (default: count the rows)")
+    j.add_argument("--out", help="write the result to this new folder as Parquet (default: count the rows)")
     return p
 
 
@@ -92,6 +103,8 @@ def main(argv: list[str] | None = None) -> int:
             guard=args.guard,
             seed_new=not args.no_seed,
             rules=(VS_LAST, VS_FIRST) if args.first_rule else (VS_LAST,),
+            threshold=args.threshold,
+            codes=tuple(int(code) for code in args.codes.split(",")),
         )
         summary.update(month=args.month, counts=result.counts)
     elif args.command == "sync-registry":
@@ -110,6 +123,10 @@ def main(argv: list[str] | None = None) -> int:
         from growthwatch.jobs.ingest import erp_ingest
 
         summary["tables"] = {r["table_name"]: r.asDict() for r in erp_ingest(spark, args.data).collect()}
+    elif args.command == "extract":
+        from growthwatch.jobs.extracts import export_extract
+
+        summary.update(extract=args.name, path=export_extract(spark, args.data, args.name, args.start, args.end, args.company))
     else:
         jobs = _jobs()
         if args.name not in jobs:
@@ -117,7 +134,7 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         df = jobs[args.name](spark, args.data)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
             summary.update(job=args.name, out=args.out)
         else:
             summary.update(job=args.name, rows=df.count())

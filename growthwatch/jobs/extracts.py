@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from growthwatch.operators import measures
 from growthwatch.operators.companies import orphan_rows
 from growthwatch.operators.ranking import descending_rank
 from growthwatch.schemas import MONEY
-from growthwatch.sources.sinks import export_delimited
+from growthwatch.sources.sinks import computed_once, export_delimited
 
 P = NOVEMBER_2026
 # Spans of the standing reports: the whole ERP period, and one company's
@@ -27,7 +29,7 @@ def active_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headcount_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies ranked by active headcount; ties share a rank (1 + companies with more)."""
-    counts = active_headcount(spark, data_dir).select("company_id", "value")
+    counts = computed_once(active_headcount(spark, data_dir).select("company_id", "value"))
     return descending_rank(counts, "value").select("company_id", "value", "rank").orderBy(F.desc("value"), "company_id")
 
 
@@ -66,11 +68,37 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_invoice_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company 1's 2025 sale lines, exported with a header (nothing when empty)."""
     t = Tables(spark, data_dir)
-    listing = measures.sales_lines(t.sale, t.company, LISTING_COMPANY, LISTING_START, LISTING_END)
+    listing = computed_once(measures.sales_lines(t.sale, t.company, LISTING_COMPANY, LISTING_START, LISTING_END))
     export_delimited(listing, output_dir(spark, "sales_invoice_listing", data_dir, "export"))
     return listing.withColumn("amount", F.col("amount").cast(MONEY))
 
 
+# Extracts that can be exported for any period, and for one company or all.
+EXTRACTS = ("purchases", "sales", "invoices")
+
+
+def export_extract(spark: SparkSession, data_dir: str, extract: str, start: str, end: str, company_id: int | None = None) -> str | None:
+    """Export monthly ``purchases`` or ``sales``, or one company's ``invoices``, with a header.
+
+    Both dates are included. Each export gets a folder of its own, whose path
+    is returned; without rows nothing is written and the path is None.
+    """
+    t = Tables(spark, data_dir)
+    if extract == "invoices":
+        if company_id is None:
+            raise ValueError("an invoice listing needs a company")
+        rows = measures.sales_lines(t.sale, t.company, company_id, start, end)
+    elif extract in EXTRACTS:
+        fact = t.purchase if extract == "purchases" else t.sale
+        if company_id is not None:
+            fact = fact.where(F.col("company_id") == F.lit(company_id))
+        rows = measures.monthly_report(fact, t.company, start, end, with_city=extract == "purchases")
+    else:
+        raise ValueError(f"unknown extract {extract}; known: {', '.join(EXTRACTS)}")
+    path = output_dir(spark, "extracts", data_dir, extract, uuid.uuid4().hex)
+    return path if export_delimited(computed_once(rows), path) else None
+
+
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose company id is not in the company master, per source and company."""
     t = Tables(spark, data_dir)

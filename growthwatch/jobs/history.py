@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
-from growthwatch.operators.analytics import backfill_rows, headcount_history, monthly_series, rerun_traces
+from growthwatch.operators.analytics import backfill_rows, headcount_history, rerun_traces
 from growthwatch.operators.compare import compare
 from growthwatch.operators.history import as_history, attach_baselines, baselines, history_before, snapshot_gaps as gaps, snapshot_pick
 
@@ -67,7 +67,7 @@ def duplicate_snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the purchases history from the facts and store it partitioned by metric."""
     t = Tables(spark, data_dir)
-    rows = backfill_rows(monthly_series(t.purchase, t.company), t.company, "purchases", BACKFILL_START, BACKFILL_END)
+    rows = backfill_rows(t.purchase, t.company, "purchases", BACKFILL_START, BACKFILL_END)
     path = output_dir(spark, "history_backfill", data_dir, "history")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("metric").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path).where(F.col("metric") == "purchases")

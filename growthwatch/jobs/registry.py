@@ -10,7 +10,7 @@ from growthwatch.operators.analytics import coverage
 from growthwatch.operators.companies import linked_groups, shared_tax_ids as shared, tax_id_format_issues as format_issues
 from growthwatch.plans.registry_sync import EXTRACT_COLUMNS, SyncPaths, current_registry, export_extract, sync_registry
 from growthwatch.schemas import REGISTRY
-from growthwatch.sources.sinks import publish_version, read_delimited, read_version
+from growthwatch.sources.sinks import computed_once, publish_version, read_delimited, read_version
 
 P = NOVEMBER_2026
 
@@ -27,7 +27,7 @@ def active_companies_with_state(spark: SparkSession, data_dir: str) -> DataFrame
 def company_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the active-company extract with a header; return what the file holds."""
     path = output_dir(spark, "company_extract_export", data_dir, "export")
-    written = export_extract(_extract(Tables(spark, data_dir)), path)
+    written = export_extract(computed_once(_extract(Tables(spark, data_dir))), path)
     schema = ", ".join(f"{c} string" for c in EXTRACT_COLUMNS)
     if not written:
         return spark.createDataFrame([], schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions import growth, month_start, reaches, to_decimal
 from growthwatch.operators.joins import small_side
+from growthwatch.operators.measures import monthly_totals
 
 
 def all_monthly_totals(fact: DataFrame) -> DataFrame:
@@ -264,10 +265,9 @@ def rerun_traces(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def backfill_rows(series: DataFrame, company: DataFrame, metric: str, start: str, end: str) -> DataFrame:
-    """History rows rebuilt from facts: each month stamped at the start of the next."""
-    in_span = series.where((F.col("period") >= F.lit(start).cast("date")) & (F.col("period") <= F.lit(end).cast("date")))
-    return in_span.join(company.where(F.col("tax_id").isNotNull()).select("company_id", "tax_id"), "company_id").select(
+def backfill_rows(fact: DataFrame, company: DataFrame, metric: str, start: str, end: str) -> DataFrame:
+    """History rows rebuilt from the facts dated ``start`` to ``end``: each month stamped at the start of the next."""
+    return monthly_totals(fact, start, end).join(company.where(F.col("tax_id").isNotNull()).select("company_id", "tax_id"), "company_id").select(
         F.lit(metric).alias("metric"),
         "company_id",
         "tax_id",
@@ -299,40 +299,32 @@ def headcount_history(employee: DataFrame, leave: DataFrame, company: DataFrame,
     first separation record (never earlier than its admission, so a record
     dated before the admission only means the employee never counts).
     Headcount at the end of month M is the entries up to M less the exits up
-    to M: the net flows before ``start`` are summed into one carry-in per
-    company, and a running sum over a grid of the span's months (bounded by
-    the span, not by the data) adds the rest. Months with no active employee
+    to M: flows before ``start`` count in its first month, a running sum over
+    each company's months (bounded by the span, not by the data) adds the
+    rest, and a sum holds until the next month with a flow. Months with no active employee
     and companies without a tax id give no row; each row is stamped at the
     start of the next month, like a snapshot of that month.
     """
-    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    first, last = month_start(F.lit(start).cast("date")), month_start(F.lit(end).cast("date"))
     first_leave = (
         leave.where(F.col("leave_code").isin(list(codes)))
         .groupBy("company_id", "employee_id")
         .agg(F.min("start_date").alias("d"))
     )
-    staff = employee.join(first_leave, ["company_id", "employee_id"], "left").select(
-        "company_id", month_start("admission_date").alias("entry"), month_start("d").alias("exit")
-    )
-    entries = staff.select("company_id", F.col("entry").alias("period"), F.lit(1).alias("net"))
-    exits = staff.where(F.col("exit").isNotNull()).select(
-        "company_id", F.greatest("exit", "entry").alias("period"), F.lit(-1).alias("net")
-    )
-    flows = entries.unionByName(exits).groupBy("company_id", "period").agg(F.sum("net").cast("bigint").alias("net"))
-    carry = flows.where(F.col("period") < first).groupBy("company_id").agg(F.sum("net").alias("carry"))
-    in_span = flows.where((F.col("period") >= first) & (F.col("period") <= last))
-    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("period")
-    grid = flows.where(F.col("period") <= last).select("company_id").distinct().select("company_id", months)
-    w = Window.partitionBy("company_id").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
-        grid.join(in_span, ["company_id", "period"], "left")
-        .join(carry, "company_id", "left")
-        .select(
-            "company_id",
-            "period",
-            (F.coalesce(F.col("carry"), F.lit(0)) + F.sum(F.coalesce(F.col("net"), F.lit(0))).over(w)).alias("value"),
-        )
+    entry, exit = month_start("admission_date"), month_start("d")
+    entered = F.struct(entry.alias("period"), F.lit(1).alias("net"))
+    left = F.struct(F.when(exit.isNotNull(), F.greatest(exit, entry)).alias("period"), F.lit(-1).alias("net"))
+    moves = employee.join(first_leave, ["company_id", "employee_id"], "left").select("company_id", F.inline(F.array(entered, left)))
+    flows = (
+        moves.where(F.col("period") <= last)
+        .groupBy("company_id", F.greatest("period", first).alias("period"))
+        .agg(F.sum("net").alias("net"))
     )
+    w = Window.partitionBy("company_id").orderBy("period")
+    upto = F.coalesce(F.add_months(F.lead("period").over(w), -1), last)
+    sums = flows.select("company_id", "period", F.sum("net").over(w).alias("value"), upto.alias("upto"))
+    months = F.explode(F.sequence("period", "upto", F.expr("INTERVAL 1 MONTH"))).alias("period")
+    running = sums.select("company_id", months, "value")
     keyed = company.where(F.col("tax_id").isNotNull()).select("company_id", "tax_id")
     return running.where(F.col("value") > 0).join(keyed, "company_id").select(
         F.lit("headcount").alias("metric"),

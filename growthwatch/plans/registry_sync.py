@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthwatch.operators.registry import active_companies, conform, dedupe, upsert
 from growthwatch.schemas import REGISTRY
-from growthwatch.sources.sinks import export_delimited, latest_version, publish_version, read_version
+from growthwatch.sources.sinks import computed_once, export_delimited, latest_version, publish_version, read_version
 
 EXTRACT_COLUMNS = ["legal_name", "tax_id", "state_code", "city"]
 
@@ -63,7 +63,7 @@ def sync_registry(
     preserve: Sequence[str] = (),
 ) -> DataFrame:
     """Run the sync and return the published registry version."""
-    extract = active_companies(company, municipality, federal_unit)
+    extract = computed_once(active_companies(company, municipality, federal_unit))
     export_extract(extract, paths.extract(version))
     merged = upsert(registry, dedupe(conform(extract)), preserve)
     publish_version(merged, paths.registry, version)

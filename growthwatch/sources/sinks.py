@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from growthwatch.session import shared_dir
+
 
 def _partition_path(base: str, partition: dict[str, str]) -> str:
     suffix = "/".join(f"{k}={v}" for k, v in partition.items())
@@ -91,6 +93,12 @@ def read_version(spark: SparkSession, base: str, version: str, schema: T.StructT
     return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/attempts/{attempt}")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` and keep its rows, in their order, in the shared checkpoint folder for all later uses."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def export_delimited(df: DataFrame, path: str, *, sep: str = ",") -> bool:
     """Write ``df`` as delimited text with one header line; skip an empty frame.
 

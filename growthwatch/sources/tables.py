@@ -71,6 +71,8 @@ def read_jdbc(
     options = dict(properties or {})
     options["url"] = url
     options["dbtable"] = table or name
+    # The declared time stamps have no time zone.
+    options["preferTimestampNTZ"] = "true"
     if partition_column:
         options.update(
             partitionColumn=partition_column,

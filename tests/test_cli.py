@@ -24,7 +24,7 @@ def test_job_command(spark, sf001, capsys, scratch):
 
 
 def test_monitor_command(spark, sf001, capsys, scratch):
-    args = ["--output-root", scratch, "monitor", "--data", sf001, "--month", "2026-11", "--metrics", "purchases", "--persist", "all"]
+    args = ["--output-root", scratch, "monitor", "--data", sf001, "--month", "2026-11", "--metrics", "purchases", "--persist", "all", "--threshold", "0.30", "--codes", "8,9"]
     assert main(args) == 0
     summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     counts = summary["counts"]

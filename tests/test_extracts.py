@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from growthwatch.jobs import extracts
+from growthwatch.jobs.params import Tables
 from growthwatch.operators import measures
+from growthwatch.operators.analytics import backfill_rows, headcount_history
+from growthwatch.sources.sinks import read_delimited
 from tests.frames import frame
 
 COMPANY = "company_id bigint, tax_id string, legal_name string, name string, city string, municipality_id int, status string"
@@ -89,3 +93,44 @@ def test_sales_listing_is_ordered_and_bounded(spark):
     got = measures.sales_lines(sale, company, 1, "2026-01-01", "2026-01-30").collect()
     assert [(r["doc_date"].day, r["invoice_id"]) for r in got] == [(5, 10), (5, 10), (5, 11), (30, 12)]
     assert {r["name"] for r in got} == {"Alfa"}
+
+
+def test_headcount_and_purchases_order(spark):
+    company = frame(spark, COMPANY, COMPANIES)
+    employee = frame(spark, "company_id bigint, employee_id bigint, admission_date date", "1|1|2020-01-01\n4|1|2020-01-01\n3|1|2020-01-01\n3|2|2020-01-01")
+    leave = frame(spark, "company_id bigint, employee_id bigint, leave_code int, start_date date, end_date date", "9|9|8|2021-01-01|")
+    assert [r["company_id"] for r in measures.active_headcount(employee, leave, company).collect()] == [3, 1, 4]
+    purchase = frame(spark, "company_id bigint, doc_date date, amount decimal(18,2)", "2|2026-02-01|1.00\n1|2026-02-01|1.00\n3|2026-01-01|1.00\n1|2025-12-01|1.00")
+    report = measures.monthly_report(purchase, company, "2025-01-01", "2026-12-31").collect()
+    assert [(r["year"], r["month"], r["company_id"]) for r in report] == [(2025, 12, 1), (2026, 1, 3), (2026, 2, 1), (2026, 2, 2)]
+
+
+def test_backfill_takes_only_documents_of_the_span(spark):
+    purchase = frame(spark, "company_id bigint, doc_date date, amount decimal(18,2)", "1|2026-01-09|1.00\n1|2026-01-10|2.00\n1|2026-02-15|4.00\n1|2026-02-16|8.00")
+    rows = backfill_rows(purchase, frame(spark, COMPANY, COMPANIES), "purchases", "2026-01-10", "2026-02-15").collect()
+    assert {(r["period"].month, r["value"], r["snapshot_ts"].month) for r in rows} == {(1, Decimal("2.00"), 2), (2, Decimal("4.00"), 3)}
+
+
+def test_headcount_history_by_month(spark):
+    employee = frame(
+        spark,
+        "company_id bigint, employee_id bigint, admission_date date",
+        "1|1|2020-05-05\n1|2|2026-02-10\n1|3|2019-01-01\n2|1|2026-03-01\n2|2|2026-09-01\n3|1|",
+    )
+    # Company 1: one leaves in April, one left before the span. Company 2: a record before the admission.
+    leave = frame(
+        spark,
+        "company_id bigint, employee_id bigint, leave_code int, start_date date, end_date date",
+        "1|1|8|2026-04-30|\n1|1|8|2026-05-30|\n1|3|8|2020-01-01|\n2|1|8|2026-01-01|\n1|2|3|2026-03-01|",
+    )
+    rows = headcount_history(employee, leave, frame(spark, COMPANY, COMPANIES), "2026-01-01", "2026-05-31").collect()
+    assert {(r["company_id"], r["period"].month): int(r["value"]) for r in rows} == {(1, 1): 1, (1, 2): 2, (1, 3): 2, (1, 4): 1, (1, 5): 1}
+
+
+def test_exports_for_a_company_and_period(spark, sf001):
+    path = extracts.export_extract(spark, sf001, "purchases", "2026-01-01", "2026-06-30", 1)
+    got = read_delimited(spark, path, "year int, month int, company_id bigint, city string, tax_id string, name string, value decimal(18,2)")
+    t = Tables(spark, sf001)
+    expected = measures.monthly_report(t.purchase, t.company, "2026-01-01", "2026-06-30").where("company_id = 1")
+    assert got.collect() == expected.collect()
+    assert extracts.export_extract(spark, sf001, "invoices", "1990-01-01", "1990-12-31", 1) is None

@@ -9,6 +9,8 @@ import io
 import pytest
 
 from growthwatch.jobs import analysis, extracts, history, monitoring, registry
+from growthwatch.jobs.params import Tables
+from growthwatch.operators.analytics import backfill_rows, headcount_history
 
 PURE_JOBS = [
     monitoring.growth_comparison,
@@ -56,3 +58,16 @@ def test_history_cut_reaches_the_scan(spark, sf001):
     scan = [line for line in plan.splitlines() if "snapshot.parquet" in line][0]
     pushed = scan[scan.index("PushedFilters:"):]
     assert "LessThan(snapshot_ts,2026-12-01T00:00)" in pushed and "EqualTo(metric,purchases)" in pushed
+
+
+def test_headcount_history_scans_employees_once(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(headcount_history(t.employee, t.employee_leave, t.company, "2026-01-01", "2026-10-31"))
+    assert sum("employee.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_backfill_range_reaches_the_scan(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(backfill_rows(t.purchase, t.company, "purchases", "2026-01-01", "2026-10-31"))
+    scan = [line for line in plan.splitlines() if "purchase.parquet" in line]
+    assert len(scan) == 1 and "GreaterThanOrEqual(doc_date,2026-01-01)" in scan[0]
