@@ -32,9 +32,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, edited or not."""
-    leaks = decontamination.contaminated(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    """Drop the documents that hold a benchmark item, edited or not; they are told by their text, as ids may be null or repeated."""
+    keyed = jaccard.with_copy_key(docs)
+    leaks = decontamination.contaminated(keyed.select(F.col("copy").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("copy")).distinct(), "copy", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

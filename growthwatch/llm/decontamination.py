@@ -105,15 +105,16 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     (0.5 to 1) and the passage as byte offsets first_byte and end_byte. Words
     are compared without case and ASCII punctuation. Null and empty texts and
     items match nothing, nor do items of a single word. Repeated rows of a
-    document give repeated rows.
+    document give repeated rows. doc_id may have any simple type.
     """
     items = benchmark.select("item_id", "text").where("text is not null").dropDuplicates()
     results = [one_pass(documents.select("doc_id", "text"), part) for part in batched(items.toLocalIterator(), ITEMS_PER_PASS, strict=False)]
-    empty = documents.sparkSession.createDataFrame([], MATCHES)
+    empty = documents.sparkSession.createDataFrame([], matches_schema(documents))
     return reduce(DataFrame.union, results, empty)
 
 
-MATCHES = "doc_id long, item_id long, score double, first_byte long, end_byte long"
+def matches_schema(documents: DataFrame) -> str:
+    return f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id long, score double, first_byte long, end_byte long"
 
 
 def one_pass(documents: DataFrame, items: tuple) -> DataFrame:
@@ -151,6 +152,6 @@ def one_pass(documents: DataFrame, items: tuple) -> DataFrame:
                     start = int(block.offsets[number])
                     rows.append((batch.column("doc_id")[block.first + number].as_py(), names[item], float(score), int(in_block.starts[first]) - start, int(in_block.ends[last]) - start))
             columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()], strict=True)], ["doc_id", "item_id", "score", "first_byte", "end_byte"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [batch.schema.field("doc_id").type, pa.int64(), pa.float64(), pa.int64(), pa.int64()], strict=True)], ["doc_id", "item_id", "score", "first_byte", "end_byte"])
 
-    return documents.mapInArrow(search, MATCHES)
+    return documents.mapInArrow(search, matches_schema(documents))

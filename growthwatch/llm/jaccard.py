@@ -7,7 +7,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.llm.groups import block_links, compare_groups, components
@@ -169,8 +169,8 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     Returns one row per distinct text of ``documents`` (columns doc_id and
     text): copy (its key, see with_copy_key), class_id (the smallest doc_id with
     that text), copies, text_links and document_links (other texts, and their
-    documents, that are linked directly) and group_id (the smallest doc_id that
-    links lead to). A text without words links with no other text, one of
+    documents, that are linked directly), group_id (the smallest doc_id that
+    links lead to) and group (the smallest copy that they lead to). A text without words links with no other text, one of
     fewer than five words is a single shingle, and a null doc_id only counts
     where no other document has the text.
 
@@ -199,15 +199,17 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     result = texts.drop("signature", "bands").join(counts, "copy", "left").join(joined, "copy", "left")
     lowest = result.where("joined is not null").groupBy("joined").agg(F.min("class_id").alias("lowest"))
     result = result.join(lowest, "joined", "left").withColumn("group_id", F.coalesce("lowest", "class_id"))
-    return result.select("copy", "class_id", "copies", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("text_links", "document_links")], "group_id")
+    return result.select("copy", "class_id", "copies", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("text_links", "document_links")], "group_id", F.coalesce("joined", "copy").alias("group"))
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of texts that links connect, only one with the smallest doc_id stays."""
+    """The documents without near copies: of texts that links connect, only one with the smallest doc_id stays.
+
+    Groups are told apart by their texts, so null and repeated doc_ids join nothing.
+    """
     names = documents.columns
     keyed = with_copy_key(documents)
-    unique = keyed.groupBy(F.col("copy").alias("key")).agg(F.min_by(F.struct(*names), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("row"))
-    texts = similar_texts(documents)
-    first = F.row_number().over(Window.partitionBy("group_id").orderBy("copy")) == 1
-    kept = texts.where(F.col("class_id").eqNullSafe(F.col("group_id"))).withColumn("first", first).where("first").select("copy")
+    last = F.lit(2**63 - 1)
+    unique = keyed.groupBy(F.col("copy").alias("key")).agg(F.min_by(F.struct(*names), F.coalesce("doc_id", last)).alias("row"))
+    kept = similar_texts(documents).groupBy("group").agg(F.min_by("copy", F.struct(F.coalesce("class_id", last), "copy")).alias("copy"))
     return unique.join(kept, F.col("key") == F.col("copy"), "left_semi").select("row.*")

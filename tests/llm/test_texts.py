@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from growthwatch.llm import bpe, class_lm, decontamination, jaccard, sharding, suffix_dedup, toxicity
 
 DOCS = "doc_id long, text string, doc string, row string"
@@ -101,6 +102,16 @@ def test_one_of_each_group_stays(documents):
     assert 0 in ids and not {1, 2, 9} & set(ids) and ids.count(3) == 1
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark, scratch):
+    clean = [(None, sentence(40, 50)), (None, sentence(41, 50)), (7, sentence(42, 50)), (7, sentence(43, 50)), (8, sentence(44, 50))]
+    documents = spark.createDataFrame([*clean, (None, clean[0][1])], "doc_id long, text string")
+    assert sorted(row.text for row in jaccard.one_of_each_group(documents).collect()) == sorted(text for _, text in clean)
+    item = sentence(45, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    leaking = spark.createDataFrame([*clean, (None, f"{item} more"), (7, f"some {item}")], "doc_id long, text string")
+    assert sorted(row.text for row in corpus_pipeline.drop_benchmark_leaks(spark, leaking, scratch).collect()) == sorted(text for _, text in clean)
+
+
 def test_repeats_equal_brute_force(documents, texts):
     expected, seen = {}, set()
     for number, text, *_ in sorted({row for row in texts if row[0] is not None}, key=lambda row: row[0]):
