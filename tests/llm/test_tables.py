@@ -22,6 +22,17 @@ def test_links_equal_brute_force(spark):
     assert all(found[n].n_links == 0 and found[n].component_id == n for n in range(1000, 1006))
 
 
+def test_links_between_tight_groups_are_found(spark):
+    random = np.random.default_rng(4)
+    centre, side = np.eye(32)[:2]
+    vectors = [centre + (0.1745 * side if n % 2 else 0) + 0.002 * random.standard_normal(32) for n in range(24)]
+    # Vectors without links, so that the groups are a small part of the table.
+    vectors += list(random.standard_normal((1500, 32)))
+    rows = [(n, [float(x) for x in vector], 0) for n, vector in enumerate(vectors)]
+    found = embedding_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("vec_id < 24").collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(23, 0)} and len(found) == 24
+
+
 def test_roles_are_repaired_at_least_cost(spark):
     # The turns are made up for the test.
     turns = [(1, n, role, f"t{n}") for n, role in enumerate(["system", "user", "user", "assistant", "assistant", "user"])]
