@@ -31,6 +31,17 @@ FILE_NAME = r"(?i)^(un)?licen[cs]e|^copying|^copyright"
 # Only sentences with one of these words are compared.
 CUE = r"(?i)licen[cs]e|permission|public domain|redistribution|copyright"
 
+# Sentences end at these: two line breaks, the edges of a comment and any tag but those within a line.
+INLINE = "a|abbr|acronym|b|bdi|bdo|big|br|cite|code|data|del|dfn|em|font|i|img|ins|kbd|label|mark|nobr|q|s|samp|small|span|strike|strong|sub|sup|time|tt|u|var|wbr"
+BREAK = rf"(?i)\n[ \t\r]*\n|(?:<br\b[^>]*>\s*){{2,}}|<!--|-->|<(?!/?(?:{INLINE})\b)[^>]*>"
+END = "\u2029"
+
+
+def sentences(html: Column) -> Column:
+    """Sentences of a page and its comments, on one line each; the "v." of a version ends none."""
+    text = F.regexp_replace(F.regexp_replace(html, BREAK, END), r"<[^>]*>|\s+", " ")
+    return F.transform(F.split(text, rf"(?<=[.!?])(?<!\b[vV]\.) +|{END}"), lambda s: F.trim(F.regexp_replace(s, " +", " ")))
+
 
 def terms(text: Column) -> Column:
     """Lower-case words; version numbers stay whole."""
@@ -71,9 +82,8 @@ def scan_licenses(pages: DataFrame) -> DataFrame:
     square = lambda word: F.coalesce(F.try_element_at(weight, word), F.lit(max(weights.values())))
     length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, word: total + square(word)))
 
-    title = F.trim(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
-    sentences = F.split(F.regexp_replace("html", r"<[^>]*>", "\n"), r"(?<=[.!?])\s+|\n")
-    cued = F.array_distinct(F.transform(F.filter(sentences, lambda s: s.rlike(CUE)), F.trim))
+    title = F.trim(F.regexp_replace(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1), r"\s+", " "))
+    cued = F.array_distinct(F.filter(sentences(F.col("html")), lambda s: s.rlike(CUE)))
     found = keyed.select("row", title.alias("title"), F.explode(cued).alias("sentence"))
     found = found.withColumn("words", F.array_distinct(terms(F.col("sentence")))).withColumn("length", length)
     notices = templates.withColumn("template_length", length).select("license", "template", "template_length", F.explode("words").alias("word"))

@@ -67,3 +67,14 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         6: ("GPL-3.0", "header", None),
         7: (None, None, None),
     }
+
+
+def test_linked_wrapped_and_commented_notices_are_read(spark):
+    rows = [
+        (1, "<p>Licensed under <a href='x'>CC BY 4.0</a></p>"),
+        (2, "<div>This work is licensed under <a>CC BY-SA 4.0</a></div>"),
+        (3, "<pre>/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed, get one. */</pre>"),
+        (4, "<body><!-- Released under the MIT License --><p>Text</p></body>"),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "concat('https://', page_id, '.example/x/y') as url", "html")
+    assert {row.page_id: row.license for row in licenses.scan_licenses(pages).collect()} == {1: "CC-BY-4.0", 2: "CC-BY-SA-4.0", 3: "MPL-2.0", 4: "MIT"}
