@@ -33,6 +33,16 @@ def test_links_between_tight_groups_are_found(spark):
     assert {(row.n_links, row.component_id) for row in found} == {(23, 0)} and len(found) == 24
 
 
+def test_few_pairs_among_many_vectors_are_found(spark):
+    random = np.random.default_rng(6)
+    vectors = random.standard_normal((6000, 32))
+    vectors[25:50] = vectors[:25] + 0.15 * random.standard_normal((25, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = {n for n, row in enumerate(units @ units.T >= 0.98) if row.sum() > 1}
+    table = spark.createDataFrame([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert len(expected) > 30 and {row.vec_id for row in embedding_dedup.linked_vectors(table).where("n_links > 0").collect()} == expected
+
+
 def test_roles_are_repaired_at_least_cost(spark):
     # The turns are made up for the test.
     turns = [(1, n, role, f"t{n}") for n, role in enumerate(["system", "user", "user", "assistant", "assistant", "user"])]
