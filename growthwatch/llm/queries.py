@@ -7,13 +7,16 @@ tables as ``<name>.parquet``.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.llm import bpe, chat, class_lm, decontamination, embedding_dedup, jaccard, licenses, sharding, suffix_dedup, toxicity
+from growthwatch.llm import bpe, chat, class_lm, decontamination, embedding_dedup, jaccard, licenses, page_text, ranked_search, sharding, suffix_dedup, toxicity
 
 SHARDS = 24
+# What ``benchmark_search`` returns, in SQL for DuckDB, as a test of it.
+RANKED_SEARCH_SQL = Path(__file__).with_name("ranked_search.sql").read_text()
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +106,14 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links, components and kept rows among embeddings of equal label with a cosine of 0.98 or more."""
     return embedding_dedup.linked_vectors(table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices and other boilerplate."""
+    found = page_text.extract_text(table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
