@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MEMO_ENTRIES = 250_000
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 2_000_000
+# Beginnings of pieces that are compared to share work.
+PREFIX_BYTES = 32
 # A rank after all others, of pairs that do not merge.
 NEVER = 1 << 40
 
@@ -124,6 +125,17 @@ class PrefixEncoder:
         return ids[::-1]
 
 
+def shared_prefixes(pieces: list[bytes]) -> list[int]:
+    """How many bytes each piece has in common with the one before it, as far as PREFIX_BYTES."""
+    if not pieces:
+        return []
+    starts = np.array(pieces, f"S{PREFIX_BYTES}").view(np.uint8).reshape(len(pieces), -1)
+    sizes = np.minimum([len(piece) for piece in pieces], PREFIX_BYTES)
+    differs = np.ones((len(pieces), PREFIX_BYTES + 1), bool)
+    differs[1:, :-1] = starts[1:] != starts[:-1]
+    return np.minimum(differs.argmax(axis=1), np.minimum(sizes, np.roll(sizes, 1))).tolist()
+
+
 class TextEncoder:
     """Encodes whole texts to packed int32 ids, and keeps the ids of words for the texts that follow."""
 
@@ -140,16 +152,11 @@ class TextEncoder:
         the one before it.
         """
         split = {text: [piece.encode() for piece in self.split(text)] for text in texts}
-        ids, last, before = {}, [], b""
-        for piece in sorted({piece for found in split.values() for piece in found}):
-            shared = 0
-            for old, new in zip(before, piece, strict=False):
-                if old != new:
-                    break
-                shared += 1
+        ids, last = {}, []
+        pieces = sorted({piece for found in split.values() for piece in found})
+        for piece, shared in zip(pieces, shared_prefixes(pieces), strict=True):
             del last[shared:]
             ids[piece] = array("i", self.encoder.read(self.encoder.extend(piece, last))).tobytes()
-            before = piece
         return {text: b"".join([ids[piece] for piece in found]) for text, found in split.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -168,12 +175,6 @@ class TextEncoder:
         return [firsts[found[0]] + b"".join([known[word] for word in found[1:]]) for found in split]
 
 
-@cache
-def text_encoder(lines: bytes) -> TextEncoder:
-    """One encoder per worker process and vocabulary."""
-    return TextEncoder(read_ranks(lines))
-
-
 def encode(rows: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the column ``ids`` (array of int) with the BPE ids of each whole text.
 
@@ -184,7 +185,8 @@ def encode(rows: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
     lines = rows.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(lines.value)
+        # Made anew for each task, so that idle workers hold none.
+        encoder = TextEncoder(read_ranks(lines.value))
         for batch in batches:
             for part in by_size(batch, text, GROUP_CHARS):
                 packed = encoder.encode([value or "" for value in part.column(text).to_pylist()])

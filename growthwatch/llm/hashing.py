@@ -31,12 +31,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """base**0 .. base**(count-1) modulo 2**64, kept between calls."""
+    """base**0 .. base**(count-1) modulo 2**64; those for common block sizes are kept between calls."""
     have = _powers.get(base)
     if have is None or len(have) < count:
         steps = np.full(max(count, BLOCK_BYTES * 2), base % 2**64, U64)
         steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
+        have = np.multiply.accumulate(steps)
+        if count <= BLOCK_BYTES * 2:
+            _powers[base] = have
     return have[:count]
 
 
@@ -130,6 +132,12 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end, in a row."""
+    sizes = np.maximum(ends - starts, 0)
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class HashIndex:
     """Finds 64-bit hashes in a table of distinct ones."""
 

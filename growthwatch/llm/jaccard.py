@@ -207,9 +207,8 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Groups are told apart by their texts, so null and repeated doc_ids join nothing.
     """
-    names = documents.columns
-    keyed = with_copy_key(documents)
     last = F.lit(2**63 - 1)
-    unique = keyed.groupBy(F.col("copy").alias("key")).agg(F.min_by(F.struct(*names), F.coalesce("doc_id", last)).alias("row"))
+    keyed = with_copy_key(documents.select("doc_id", "text", F.struct("*").alias("row")))
+    unique = keyed.groupBy(F.col("copy").alias("key")).agg(F.min_by("row", F.coalesce("doc_id", last)).alias("row"))
     kept = similar_texts(documents).groupBy("group").agg(F.min_by("copy", F.struct(F.coalesce("class_id", last), "copy")).alias("copy"))
     return unique.join(kept, F.col("key") == F.col("copy"), "left_semi").select("row.*")

@@ -41,7 +41,7 @@ BOILERPLATE_WORDS = (
     "advert", "alert", "banner", "breadcrumb", "comment", "complementary", "consent", "contentinfo", "cookie", "disclaimer", "discussion", "disqus", "footer", "gdpr", "header", "login", "masthead",
     "menu", "modal", "navbar", "navigation", "newsletter", "notice", "notification", "overlay", "pager", "pagination", "popup", "promo", "recommend", "related", "replies", "reply", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "subscribe", "toolbar", "topbar", "widget",
-)
+)
 SHORT_BOILERPLATE_WORDS = {"ad", "ads", "nav", "toc", "copyright", "responses"}
 # A name with one of these words says what else is on the page.
 ABOUT_OTHERS = {"with", "has", "no", "without"}

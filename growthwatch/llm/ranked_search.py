@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthwatch.llm.hashing import PUNCTUATION, HashIndex, blocks, words
+from growthwatch.llm.hashing import PUNCTUATION, HashIndex, blocks, ranges, words
 from growthwatch.session import shared_dir
 
 # Words of items that are searched for in one pass over the documents.
@@ -45,12 +45,6 @@ def item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(item[block.first + pairs[0].astype(np.int64)]), pa.array(pairs[1].view(np.int64)), pa.array(counts.astype(np.int64))], ["item", "term", "repeats"])
 
 
-def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All whole numbers from each start up to its end, in a row."""
-    sizes = np.maximum(ends - starts, 0)
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 class Shard:
     """Posting lists of some documents, in order of term and document, with a sparse table over their impacts."""
 

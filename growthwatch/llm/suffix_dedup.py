@@ -251,7 +251,7 @@ def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     same one; strings never cross documents, and overlapping ones count. Texts
     are judged as given, not by what is left of others.
 
-    Keeps all columns and adds n_removed (bytes), n_spans (removed runs) and
+    Keeps all columns and adds or replaces n_removed (bytes), n_spans (removed runs) and
     ``kept`` (the remaining bytes; with ``as_text`` a string, without
     characters of which only a part remains). A null text counts as empty; a null
     doc_id comes after all others. Rows with equal doc_id and text are one
@@ -260,7 +260,9 @@ def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """
     shared_dir(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    keyed = documents.withColumns({"doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "part": F.xxhash64(text).bitwiseAND(0x7FFF).cast("short")})
+    # The other columns travel in one, so that no name can clash.
+    others = [name for name in documents.columns if name not in ("text", "n_removed", "n_spans", "kept")]
+    keyed = documents.select("text", F.struct(*others).alias("others"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.xxhash64(text).bitwiseAND(0x7FFF).cast("short").alias("part"))
     found = keyed.select("doc", "part", "text").mapInArrow(find_anchors, ANCHORS)
     # Removed text has no gram; it is spread over all tasks on its way through.
     dealt = found.repartition(F.coalesce("gram", F.xxhash64("doc", "low"))).sortWithinPartitions("gram", "context", "doc", "part", "low")
@@ -271,7 +273,7 @@ def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     near = near.dropDuplicates(["gram", "doc", "part", "low"])
     sorted_ = near.repartition("gram").sortWithinPartitions("gram", "doc", "part", "low").mapInArrow(sort_differing, ANCHORS)
     removed = judged.where("gram is null").union(sorted_).groupBy("doc", "part").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
-    joined = keyed.join(removed, ["doc", "part"], "left").drop("doc", "part", "kept", "n_removed", "n_spans")
+    joined = keyed.join(removed, ["doc", "part"], "left").select("text", "others", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,9 +287,10 @@ def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
                 sizes.append(len(data) - len(kept[-1]))
                 runs.append(len(low))
             rest = pa.array([data.decode(errors="ignore") for data in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
-            columns = [batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64()), pa.array(runs, pa.int64()), rest], [*names, "n_removed", "n_spans", "kept"])
+            columns = [batch.column("text"), batch.column("others"), pa.array(sizes, pa.int64()), pa.array(runs, pa.int64()), rest]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "others", "n_removed", "n_spans", "kept"])
 
-    fields = [field for field in joined.schema.fields if field.name != "_spans"]
-    names = [field.name for field in fields]
-    return joined.mapInArrow(cut, StructType([*fields, StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", StringType() if as_text else BinaryType())]))
+    added = [StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", StringType() if as_text else BinaryType())]
+    result = joined.mapInArrow(cut, StructType([*joined.schema.fields[:2], *added]))
+    kept = [F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in documents.columns if name in ("text", *others)]
+    return result.select(*kept, "n_removed", "n_spans", "kept")

@@ -1,4 +1,8 @@
-"""Toxicity by the nearest labelled examples under TF-IDF cosine, found with a block-max index."""
+"""Toxicity by the nearest labelled examples under TF-IDF cosine, found with a block-max index.
+
+Every word of the examples is in the index. Words that go with one label weigh
+more, so that they decide which examples are near.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from growthwatch.llm.hashing import PUNCTUATION, U64, Block, blocks, mix, words
-
-# About so many labelled texts of each label are learned from.
-EXAMPLES_PER_LABEL = 8000
-# Terms in the index, and how often and how clearly a term must go with one label (chi-square).
-TERMS = 1024
-TERM_TEXTS = 5
-TERM_EVIDENCE = 25.0
-# How many times as common a term must be in texts of one label as in the others.
-TERM_LIFT = 10.0
-# Besides whole words, their first 4 to 6 bytes are terms, for words with changing endings.
-STEMS = (4, 5, 6)
+from growthwatch.llm.hashing import PUNCTUATION, U64, Block, HashIndex, blocks, mix, ranges, words
+from growthwatch.session import shared_dir
+
+# About so many labelled texts are learned from.
+EXAMPLES = 3000
+# A term weighs at least this part of its TF-IDF weight, and one more for each so much evidence (chi-square) that it goes with one label, up to a limit.
+PLAIN_WEIGHT, EVIDENCE, MOST_EVIDENCE = 0.07, 50.0, 2.0
+# Besides whole words, their first 5 bytes are terms, for words with changing endings.
+STEMS = (5,)
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 64
+# Blocks compared before the first neighbours are judged.
+FIRST_BLOCKS = 2
 # Votes that the share of toxic examples counts for, and the distance added to each neighbour's.
 PRIOR_VOTES = 0.5
 NEAREST = 0.05
@@ -54,127 +57,159 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *map(pa.array, counts)], ["term", "toxic", "clean"])
 
 
-class TermTable:
-    """Finds the chosen terms of a block and their TF-IDF weights."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray):
-        order = np.argsort(terms)
-        self.terms, self.idf = terms[order], idf[order].astype(np.float32)
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[(self.terms >> U64(44)).astype(np.int64)] = True
-
-    def vectors(self, block: Block) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Terms and weights (of length 1) of the texts that hold any."""
-        if not len(self.terms):
-            return {}
-        text, term = terms_of(block)
-        likely = self.maybe[(term >> U64(44)).astype(np.int64)]
-        text, term = text[likely], term[likely]
-        place = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
-        known = self.terms[place] == term
-        keys, counts = np.unique(text[known] * len(self.terms) + place[known], return_counts=True)
-        text, place = np.divmod(keys, len(self.terms))
-        weights = (1 + np.log(counts)).astype(np.float32) * self.idf[place]
-        edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1)) if len(text) else [0]
-        return {int(text[a]): (place[a:b], weights[a:b] / np.linalg.norm(weights[a:b])) for a, b in zip(edges, edges[1:], strict=False)}
-
-
 @dataclass
 class Model:
-    """Examples in blocks with the largest weight of each term per block; all sizes are bounded by the settings above."""
-
-    table: TermTable
-    weights: np.ndarray  # example x term
-    block_max: np.ndarray  # term x block
-    toxic: np.ndarray  # votes of each example, by label
-    clean: np.ndarray
+    """Examples in blocks, as posting lists by term and block with the largest weight of each block. All sizes are bounded by EXAMPLES."""
+
+    index: HashIndex
+    term_weights: np.ndarray
+    first: np.ndarray  # of each term: where its entries start
+    block: np.ndarray  # of each entry: block, largest weight and where its postings start
+    largest: np.ndarray
+    postings: np.ndarray
+    example: np.ndarray  # of each posting: example and weight
+    weight: np.ndarray
+    toxic: np.ndarray  # of each example
     doc_ids: np.ndarray
     share: float
-    without_terms: float
+
+    def vectors(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Number, terms and weights (of length 1) of each text that holds a known term."""
+        return unit_vectors(block, self.index, self.term_weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The exact nearest examples and their cosines: blocks in order of what they can reach, until none can add a neighbour."""
-        reach = weights @ self.block_max[terms]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or (len(best) == NEIGHBOURS and reach[block] <= cosines[-1]):
-                break
-            first = block * BLOCK_EXAMPLES
-            found = self.weights[first : first + BLOCK_EXAMPLES][:, terms] @ weights
-            best, cosines = np.append(best, np.arange(first, first + len(found))), np.append(cosines, found)
-            order = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best[cosines > 0], cosines[cosines > 0]
+        """The exact nearest examples and their cosines, from the blocks that can hold one."""
+        sizes = self.first[terms + 1] - self.first[terms]
+        entries, factor = ranges(self.first[terms], self.first[terms + 1]), np.repeat(weights, sizes)
+        in_block = self.block[entries]
+        reach = np.bincount(in_block, factor * self.largest[entries], len(self.toxic) // BLOCK_EXAMPLES + 1)
+        first = np.zeros(len(reach), bool)
+        first[np.argpartition(-reach, min(FIRST_BLOCKS, len(reach) - 1))[:FIRST_BLOCKS]] = True
+        cosines = self.cosines(entries, factor, first[in_block])
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        # Sums may be rounded differently, hence the margin.
+        others = ~first & (reach > 0) & (reach >= least - 1e-6)
+        if others.any():
+            cosines += self.cosines(entries, factor, others[in_block])
+        near = np.argpartition(-cosines, NEIGHBOURS)[:NEIGHBOURS] if len(cosines) > NEIGHBOURS else np.arange(len(cosines))
+        near = near[cosines[near] > 0]
+        near = near[np.lexsort((near, -cosines[near]))]
+        return near, cosines[near]
+
+    def cosines(self, entries: np.ndarray, factor: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The cosines of the examples in the chosen entries; 0 for all others."""
+        low, high = self.postings[entries[chosen]], self.postings[entries[chosen] + 1]
+        places = ranges(low, high)
+        return np.bincount(self.example[places], self.weight[places] * np.repeat(factor[chosen], high - low), len(self.toxic))
 
     def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """Votes weighted by closeness, and the doc_ids of the examples that voted."""
         near, cosines = self.nearest(terms, weights)
         closeness = 1 / (1 - np.minimum(cosines, 1) + NEAREST)
-        toxic, clean = closeness @ self.toxic[near], closeness @ self.clean[near]
-        prior = PRIOR_VOTES / NEAREST
-        return float((toxic + prior * self.share) / (toxic + clean + prior)), self.doc_ids[near]
+        return float((closeness @ self.toxic[near] + PRIOR_VOTES * self.share) / (closeness.sum() + PRIOR_VOTES)), self.doc_ids[near]
+
+
+def unit_vectors(block: Block, index: HashIndex, term_weights: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    text, term = terms_of(block)
+    place = index.find(term)
+    keys, counts = np.unique(text[place >= 0] * len(term_weights) + place[place >= 0], return_counts=True)
+    if not len(keys):
+        return
+    text, place = np.divmod(keys, len(term_weights))
+    weights = (1 + np.log(counts)) * term_weights[place]
+    edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+    norms = np.sqrt(np.add.reduceat(weights**2, edges[:-1]))
+    for low, high, norm in zip(edges, edges[1:], norms, strict=False):
+        yield int(text[low]), place[low:high], weights[low:high] / norm
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> Model:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    Takes about EXAMPLES_PER_LABEL documents of each label, picked by the hash
-    of doc_id; votes make up for the share taken. Labels that are null or that
-    contradict each other for one doc_id are left out. Without labels every
-    score is one half.
+    Takes about EXAMPLES labelled documents, picked by the hash of doc_id.
+    How rare a term is gets counted over all documents. Labels that are null or
+    that contradict each other for one doc_id are left out. Without labels
+    every score is one half.
     """
+    spark = documents.sparkSession
+    shared_dir(spark)
     clear = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most")).where("toxic = _most")
     counts = {int(row.toxic): row["count"] for row in clear.groupBy("toxic").count().collect()}
-    taken = {label: min(1.0, EXAMPLES_PER_LABEL / counts.get(label, 1)) for label in (0, 1)}
-    limit = F.when(F.col("toxic") == 1, taken[1]).otherwise(taken[0]) * 1_000_000
-    picked = clear.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit).select("doc_id", F.col("toxic").cast("long"))
+    labelled = sum(counts.values())
+    picked = clear.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, EXAMPLES / max(labelled, 1))).select("doc_id", F.col("toxic").cast("long"))
     # The sample's size is bounded, so it can go to every task.
     examples = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").checkpoint()
+    by_label = examples.mapInArrow(count_terms, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()
+    index = HashIndex(by_label.column("term").to_numpy().view(U64))
+    toxic, clean = (by_label.column(name).to_numpy() for name in ("toxic", "clean"))
     size = {int(row.toxic): row["count"] for row in examples.groupBy("toxic").count().collect()}
-    toxic_size, clean_size = size.get(1, 0), size.get(0, 0)
-    total = max(toxic_size + clean_size, 1)
-    terms = examples.mapInArrow(count_terms, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
-    texts = F.col("a") + F.col("b")
-    expected = texts * toxic_size / total
-    evidence = (F.col("a") - expected) ** 2 / (expected * (1 - texts / (total + 1)) * max(clean_size / total, 1e-9) + 1e-9)
-    # Common words stand in more of the longer texts, which is no sign of either label.
-    shares = [(F.col(name) + 0.5) / (size + 1) for name, size in (("a", toxic_size), ("b", clean_size))]
-    clear_sign = F.greatest(*shares) >= TERM_LIFT * F.least(*shares)
-    chosen = terms.where((texts >= TERM_TEXTS) & clear_sign).withColumn("e", evidence).where(F.col("e") > TERM_EVIDENCE).orderBy(F.desc("e"), "term").limit(TERMS).select("term", texts.alias("n")).collect()
-    table = TermTable(np.array([row.term for row in chosen], np.int64).view(U64), np.log(1 + total / np.array([row.n for row in chosen], float)))
+    known = spark.sparkContext.broadcast(index)
+
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents that hold each known term; the last place is for all documents."""
+        counts = np.zeros(len(known.value.order) + 1, np.int64)
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                text, term = terms_of(block)
+                place = known.value.find(term)
+                pairs = np.unique(text[place >= 0] * len(counts) + place[place >= 0])
+                counts += np.bincount(pairs % len(counts), minlength=len(counts))
+            counts[-1] += batch.num_rows
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["place", "n"])
+
+    found = documents.select("text").mapInArrow(count_documents, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.ones(len(toxic) + 1)
+    holders[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    weights = np.log(1 + holders[-1] / holders[:-1]) * label_weights(toxic, clean, size.get(1, 0), size.get(0, 0))
+    return indexed(examples, index, weights, counts.get(1, 0) / labelled if labelled else 0.5)
+
+
+def label_weights(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts: int) -> np.ndarray:
+    """How much more a term weighs for going with one label, from the texts of each label that hold it."""
+    total = max(toxic_texts + clean_texts, 1)
+    texts = toxic + clean
+    expected = texts * toxic_texts / total
+    evidence = (toxic - expected) ** 2 / (expected * (1 - texts / (total + 1)) * clean_texts / total + 1e-9)
+    return PLAIN_WEIGHT + np.minimum(evidence / EVIDENCE, MOST_EVIDENCE)
+
+
+def indexed(examples: DataFrame, index: HashIndex, term_weights: np.ndarray, share: float) -> Model:
+    """Put the vectors of the examples into posting lists."""
+    shared = examples.sparkSession.sparkContext.broadcast((index, term_weights))
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                found = table.vectors(block)
-                part = batch.slice(block.first, block.count)
-                empty = (np.zeros(0, np.int64), np.zeros(0, np.float32))
-                vectors = [found.get(row, empty) for row in range(block.count)]
-                columns = [part.column("doc_id"), part.column("toxic"), pa.array([t for t, _ in vectors], pa.list_(pa.int64())), pa.array([w for _, w in vectors], pa.list_(pa.float32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "terms", "weights"])
-
-    vectors = examples.mapInArrow(embed, "doc_id long, toxic long, terms array<long>, weights array<float>")
-    # Equal vectors are one example with several votes.
-    distinct = vectors.groupBy("terms", "weights").agg(F.min("doc_id").alias("doc_id"), F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).collect()
-    none = [row for row in distinct if not row.terms]
-    some = sorted((row for row in distinct if row.terms), key=lambda row: (row.terms[int(np.argmax(row.weights))], row.terms))
-    weights = np.zeros((len(some), len(table.terms)), np.float32)
-    for i, row in enumerate(some):
-        weights[i, row.terms] = row.weights
-    edges = np.arange(0, len(some), BLOCK_EXAMPLES)
-    block_max = np.maximum.reduceat(weights, edges, axis=0).T if len(some) else np.zeros((len(table.terms), 0), np.float32)
-    votes = [np.array([getattr(row, name) for row in some], float) / taken[label] for name, label in (("a", 1), ("b", 0))]
-    share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
-    a, b = sum(row.a for row in none) / taken[1], sum(row.b for row in none) / taken[0]
-    return Model(table, weights, block_max, *votes, np.array([row.doc_id for row in some], np.int64), share, (a + share) / (a + b + 1))
+                for row, terms, weights in unit_vectors(block, *shared.value):
+                    own = batch.slice(block.first + row, 1)
+                    yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("toxic"), pa.array([terms]), pa.array([weights.astype(np.float32)])], ["doc_id", "toxic", "terms", "weights"])
+
+    found = examples.mapInArrow(embed, "doc_id long, toxic long, terms array<long>, weights array<float>").toArrow()
+    terms, weights = ([row.values.to_numpy() for row in found.column(name)] for name in ("terms", "weights"))
+    doc_ids = found.column("doc_id").to_numpy()
+    # Examples with the same heaviest term share blocks, which keeps their largest weights apart.
+    order = np.lexsort((doc_ids, [int(t[w.argmax()]) for t, w in zip(terms, weights, strict=True)]))
+    sizes = [len(terms[row]) for row in order]
+    example = np.repeat(np.arange(len(order)), sizes)
+    term = np.concatenate([terms[row] for row in order]) if len(order) else np.zeros(0, np.int64)
+    weight = np.concatenate([weights[row] for row in order]) if len(order) else np.zeros(0, np.float32)
+    by_term = np.lexsort((example, term))
+    example, term, weight = example[by_term].astype(np.int32), term[by_term], weight[by_term]
+    entry = np.flatnonzero(np.diff(term * (len(order) + 1) + example // BLOCK_EXAMPLES, prepend=-1))
+    largest = np.maximum.reduceat(weight, entry) if len(entry) else weight
+    first = np.searchsorted(term[entry], np.arange(len(term_weights) + 1))
+    return Model(
+        index, term_weights, first, (example[entry] // BLOCK_EXAMPLES).astype(np.int32), largest, np.append(entry, len(term)), example, weight,
+        found.column("toxic").to_numpy()[order].astype(float), doc_ids[order], share,
+    )
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Add toxicity (0 to 1) and evidence (doc_ids of the nearest examples) to each document, from its whole text alone.
 
     A text without any known term, an empty or a null one gets the share of
-    toxic examples among labelled texts without known terms. Existing columns
-    of these names are replaced.
+    toxic examples. Existing columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = documents.drop("toxicity", "evidence")
@@ -182,10 +217,10 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            scores, evidence = np.full(batch.num_rows, model.without_terms), [[]] * batch.num_rows
+            scores, evidence = np.full(batch.num_rows, model.share), [[]] * batch.num_rows
             for block in blocks(batch.column("text")):
-                for row, vector in model.table.vectors(block).items():
-                    scores[block.first + row], evidence[block.first + row] = model.score(*vector)
+                for row, terms, weights in model.vectors(block):
+                    scores[block.first + row], evidence[block.first + row] = model.score(terms, weights)
             columns = [pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "toxicity", "evidence"])
 

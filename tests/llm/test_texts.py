@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from growthwatch.llm import bpe, class_lm, decontamination, jaccard, sharding, suffix_dedup, toxicity
+from growthwatch.llm.hashing import blocks
 
-DOCS = "doc_id long, text string, doc string, row string"
+DOCS = "doc_id long, text string, doc string, copy string"
 
 
 def sentence(seed: int, words: int) -> str:
@@ -153,6 +156,27 @@ def test_toxicity_learns_words_with_changing_endings(spark):
     assert scores[900] == scores[901] < 0.5
 
 
+def test_nearest_examples_equal_an_exhaustive_search(spark):
+    # The insults are made up for the test.
+    insults = ["grobnak", "grobnuf", "zwitt"]
+    rows = [(n, sentence(n % 290, 40) + " the and of" + (f" {insults[n % 2]}" if n % 3 == 0 else "")) for n in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(documents, spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(500)], "doc_id long, toxic int"))
+    assert len(model.toxic) == 500
+    block = next(blocks(pa.array([text for _, text in rows] + ["the", "unheard"])))
+    vectors = {number: (terms, weights) for number, terms, weights in model.vectors(block)}
+    assert len(vectors) == 601
+    dense = np.zeros((602, len(model.term_weights)))
+    for number, (terms, weights) in vectors.items():
+        dense[number, terms] = weights
+    cosines = dense @ dense.T
+    for number, (terms, weights) in vectors.items():
+        near, found = model.nearest(terms, weights)
+        exact = np.sort(cosines[number, :500])[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(found, exact[exact > 0], atol=1e-5)
+        assert np.allclose(cosines[number, model.doc_ids[near]], found, atol=1e-5)
+
+
 def test_class_model_beats_single_words(spark):
     # Two made-up kinds of words that always take turns.
     picked = random.Random(5)
