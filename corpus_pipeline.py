@@ -12,10 +12,20 @@ from growthwatch.llm.queries import held_out, table, vocabulary
 from growthwatch.session import job_dir, shared_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The doc_id and text, with all other columns in one, whose names can then clash with nothing."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("nothing"), *(name for name in docs.columns if name not in ("doc_id", "text"))).alias("others"))
+
+
+def restored(docs: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """The columns ``names`` as they were before ``set_aside``, and those ``added`` since."""
+    return docs.select(*(name if name in ("doc_id", "text") else F.col("others")[name].alias(name) for name in names), *added)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples are mostly toxic."""
     model = toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out(5)))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return restored(toxicity.score(set_aside(docs), model).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,29 +35,33 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that stand in an earlier document or place; a document of which nothing is left goes."""
-    cut = suffix_dedup.without_repeats(docs, as_text=True)
+    cut = suffix_dedup.without_repeats(set_aside(docs), as_text=True)
     cut = cut.where((F.col("n_removed") == 0) | (F.trim("kept") != ""))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
-    return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    found = restored(cut.withColumn("text", text), docs.columns)
+    return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, edited or not; they are told by their text, as ids may be null or repeated."""
-    keyed = jaccard.with_copy_key(docs)
+    keyed = jaccard.with_copy_key(set_aside(docs))
     leaks = decontamination.contaminated(keyed.select(F.col("copy").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("copy")).distinct(), "copy", "left_anti").select(docs.columns)
+    clean = keyed.join(leaks.select(F.col("doc_id").alias("copy")).distinct(), "copy", "left_anti")
+    return restored(clean, docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids and their number; the text is the one that the ids decode to.
+    """Add, or replace, the token ids and their number; the text is the one that the ids decode to.
 
     The ids are stored before they are decoded, so that a task runs one Python
     worker at a time and a lost decoding task does not encode again.
     """
     ranks = vocabulary()
     shared_dir(spark)
-    coded = bpe.decode(bpe.encode(docs, ranks).drop("text").checkpoint(), ranks)
-    return coded.withColumns({"text": F.col("decoded").cast("string"), "n_tokens": F.size("ids").cast("long")}).select(*docs.columns, "ids", "n_tokens")
+    coded = bpe.decode(bpe.encode(set_aside(docs), ranks).drop("text").checkpoint(), ranks)
+    names = [name for name in docs.columns if name not in ("ids", "n_tokens")]
+    coded = coded.select("doc_id", F.col("decoded").cast("string").alias("text"), "others", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    return restored(coded, names, "ids", "n_tokens")
 
 
 STAGES = [
