@@ -20,7 +20,9 @@ from growthwatch.session import shared_dir
 
 # About so many labelled texts are learned from.
 EXAMPLES = 3000
-# A term weighs at least this part of its TF-IDF weight, and one more for each so much evidence (chi-square) that it goes with one label, up to a limit.
+# A term weighs at least this part of its TF-IDF weight, and one more for each so much evidence (chi-square)
+# that it goes with one label, up to a limit. Less evidence than CHANCE is none.
+CHANCE = 4.0
 PLAIN_WEIGHT, EVIDENCE, MOST_EVIDENCE = 0.07, 50.0, 2.0
 # Besides whole words, their first 5 bytes are terms, for words with changing endings.
 STEMS = (5,)
@@ -105,7 +107,8 @@ class Model:
     def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """Votes weighted by closeness, and the doc_ids of the examples that voted."""
         near, cosines = self.nearest(terms, weights)
-        closeness = 1 / (1 - np.minimum(cosines, 1) + NEAREST)
+        # An example that shares nothing has no vote.
+        closeness = 1 / (1 - np.minimum(cosines, 1) + NEAREST) - 1 / (1 + NEAREST)
         return float((closeness @ self.toxic[near] + PRIOR_VOTES * self.share) / (closeness.sum() + PRIOR_VOTES)), self.doc_ids[near]
 
 
@@ -171,7 +174,7 @@ def label_weights(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_
     texts = toxic + clean
     expected = texts * toxic_texts / total
     evidence = (toxic - expected) ** 2 / (expected * (1 - texts / (total + 1)) * clean_texts / total + 1e-9)
-    return PLAIN_WEIGHT + np.minimum(evidence / EVIDENCE, MOST_EVIDENCE)
+    return PLAIN_WEIGHT + np.clip((evidence - CHANCE) / EVIDENCE, 0, MOST_EVIDENCE)
 
 
 def indexed(examples: DataFrame, index: HashIndex, term_weights: np.ndarray, share: float) -> Model:

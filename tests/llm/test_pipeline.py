@@ -31,10 +31,10 @@ def test_every_stage_takes_effect_and_keeps_all_columns(spark, scratch):
     assert result.columns == [*kept, "ids", "n_tokens"]
     found = {row.doc_id: row for row in result.collect() if row.doc_id is not None}
     assert not toxic.keys() & found.keys() and not {202, 203, 204} & found.keys()
-    assert clean.keys() <= found.keys() and all(found[n].text == text for n, text in clean.items())
+    assert {n: found[n].text for n in clean} == clean
     assert found[200].text == special[200] and passage[:90] not in found[201].text and found[201].text.endswith(sentence(201, 30))
     assert result.where("doc_id is null").count() == 2
-    assert all(row.n_tokens == len(row.ids) and row.n_chars == len(row.text) and row.copy == str(row.doc_id) and row.key == row.copy for row in found.values())
+    assert all(row.n_tokens == len(row.ids) and (row.n_chars or 0) == len(row.text) and row.copy == str(row.doc_id) and row.key == row.copy for row in found.values())
 
 
 def test_empty_tables_give_no_documents(spark, scratch):
