@@ -91,3 +91,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies holding at least 1% of all sale lines, with their share."""
     return sketches.heavy_sellers(Tables(spark, data_dir).sale, 0.01)
+
+
+def restated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase alerts of 2024-02 to 2026-11 that late-posted documents would have changed."""
+    t = Tables(spark, data_dir)
+    return analytics.restated_alerts(t.purchase, t.company, t.snapshot.where("metric = 'purchases'"), BACKTEST_FIRST, BACKTEST_LAST, P.threshold)

@@ -1,7 +1,6 @@
--- The active-company extract as read back from its delimited export
--- (an empty field reads back as NULL).
-SELECT NULLIF(c.legal_name, '') AS legal_name, NULLIF(c.tax_id, '') AS tax_id,
-       NULLIF(f.state_code, '') AS state_code, NULLIF(c.city, '') AS city
+-- The active-company extract as read back from its delimited export,
+-- with empty strings and NULLs as stored.
+SELECT c.legal_name, c.tax_id, f.state_code, c.city
 FROM company c
 LEFT JOIN municipality m ON m.municipality_id = c.municipality_id
 LEFT JOIN federal_unit f ON f.state_id = m.state_id

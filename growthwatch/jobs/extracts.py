@@ -12,7 +12,9 @@ from growthwatch.operators import measures
 from growthwatch.operators.companies import orphan_rows
 from growthwatch.operators.ranking import descending_rank
 from growthwatch.schemas import MONEY
-from growthwatch.sources.sinks import computed_once, export_delimited
+from growthwatch.operators.compare import compare
+from growthwatch.operators.history import as_history, history_before
+from growthwatch.sources.sinks import computed_once, export_delimited, read_delimited
 
 P = NOVEMBER_2026
 # Spans of the standing reports: the whole ERP period, and one company's
@@ -103,3 +105,33 @@ def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose company id is not in the company master, per source and company."""
     t = Tables(spark, data_dir)
     return orphan_rows(t.company, employee=t.employee, purchase=t.purchase, sale=t.sale)
+
+
+def _exported(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Export ``rows`` and return what the file holds; without rows nothing is written."""
+    rows = computed_once(rows)
+    if not export_delimited(rows, path):
+        return rows
+    return read_delimited(spark, path, rows.schema)
+
+
+def purchases_extract_export(spark: SparkSession, data_dir: str, start: str = "2026-02-01", end: str = "2026-02-28") -> DataFrame:
+    """Export monthly purchases per company from ``start`` to ``end`` with a header; return what the file holds."""
+    t = Tables(spark, data_dir)
+    rows = measures.monthly_report(t.purchase, t.company, start, end)
+    return _exported(spark, rows, output_dir(spark, "purchases_extract_export", data_dir, f"{start}_{end}"))
+
+
+def alert_document_extract(spark: SparkSession, data_dir: str, start: str = P.start, end: str = P.end, company_id: int | None = None) -> DataFrame:
+    """Export the documents behind the run's purchases and sales alerts, or those of one company; return what the file holds."""
+    t = Tables(spark, data_dir)
+    facts = {"purchases": t.purchase, "sales": t.sale}
+    if company_id is None:
+        seen = history_before(as_history(t.snapshot), P.run_ts)
+        alerting = computed_once(compare(t.measures(tuple(facts), P), seen, P.threshold).where("status = 'alert'").select("metric", "company_id", "name"))
+        chosen = {metric: alerting.where(F.col("metric") == metric).drop("metric") for metric in facts}
+    else:
+        chosen = dict.fromkeys(facts, t.company.where(F.col("company_id") == company_id).select("company_id", "name"))
+    purchases, sales = (measures.documents_of(metric, fact, chosen[metric], start, end) for metric, fact in facts.items())
+    rows = purchases.unionByName(sales).orderBy("metric", "company_id", "doc_date", "document_id")
+    return _exported(spark, rows, output_dir(spark, "alert_document_extract", data_dir, f"{start}_{end}_{company_id or 'alerts'}"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir
+from growthwatch.jobs.params import NOVEMBER_2026, Tables, output_dir, paths_for
 from growthwatch.operators.analytics import backfill_rows, headcount_history, rerun_traces
 from growthwatch.operators.compare import compare
 from growthwatch.operators.history import as_history, attach_baselines, baselines, history_before, snapshot_gaps as gaps, snapshot_pick
+from growthwatch.plans.gap_fill import fill_gaps
+from growthwatch.plans.monitor import full_history
 
 P = NOVEMBER_2026
 # The span a purchases history is rebuilt for: all months before the
@@ -87,3 +89,11 @@ def headcount_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each tax id's history of each metric, as the run sees it."""
     return gaps(_seen(Tables(spark, data_dir)))
+
+
+def snapshot_gap_fill(spark: SparkSession, data_dir: str, run_id: str = f"repair-{P.run_id}") -> DataFrame:
+    """Add the purchases and sales snapshots that missed runs would have stored; return those added."""
+    t = Tables(spark, data_dir)
+    paths = paths_for(spark, "snapshot_gap_fill", data_dir)
+    facts = {"purchases": t.purchase, "sales": t.sale}
+    return fill_gaps(spark, full_history(spark, t.snapshot, paths), facts, t.company, t.registry, paths, run_id, P.run_ts)

@@ -11,7 +11,7 @@ from growthwatch.operators.compare import VS_FIRST, VS_LAST, alerts, compare
 from growthwatch.operators.history import as_history, history_before
 from growthwatch.operators.reports import alert_rows, digests, run_summary as summarize
 from growthwatch.plans.monitor import PERSIST_ALL, MonitorSettings, full_history, run_monitor
-from growthwatch.sources.sinks import write_partition
+from growthwatch.plans.registry_sync import SyncPaths, current_registry, sync_registry
 
 P = NOVEMBER_2026
 COMPARISON = ["company_id", "period", "tax_id", "value", "first_value", "prev_value", "growth_first", "growth_prev", "status"]
@@ -66,13 +66,13 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests(alert_rows(found), P.run_id).select("metric", "run_id", "alerts", "body")
 
 
-def _run(spark, data_dir, job: str, metrics, p: RunParams = P, **settings):
+def _run(spark, data_dir, job: str, metrics, p: RunParams = P, registry: DataFrame | None = None, **settings):
     t = Tables(spark, data_dir)
     paths = paths_for(spark, job, data_dir)
     s = MonitorSettings(run_id=p.run_id, run_ts=p.run_ts, metrics=tuple(metrics), **{"threshold": p.threshold, **settings})
     history = full_history(spark, t.snapshot, paths)
     routes = t.alert_route if s.notify != "none" else None
-    registry = t.registry if s.guard else None
+    registry = (registry or t.registry) if s.guard else None
     return run_monitor(spark, t.measures(metrics, p), history, s, paths, routes=routes, registry=registry)
 
 
@@ -230,3 +230,41 @@ def multi_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     # A company has at most one alerting row per metric, so the set holds at most three names.
     per = rows.groupBy("company_id").agg(F.sort_array(F.collect_set("metric")).alias("metrics"))
     return per.where(F.size("metrics") >= 2)
+
+
+def monitor_run_for_month(spark: SparkSession, data_dir: str, month: str = "2026-02") -> DataFrame:
+    """The monitor run of any month over all metrics; the comparison is returned, and no snapshots are stored."""
+    result = monitor_month(spark, data_dir, month, job="monitor_run_for_month")
+    return result.comparison.select("metric", *COMPARISON)
+
+
+def two_rule_digests(spark: SparkSession, data_dir: str, settings: dict | None = None) -> DataFrame:
+    """One message per metric with the growth against the last and the first snapshot.
+
+    ``settings`` may give ``thresholds`` and ``metric_rules`` for single metrics.
+    A metric with alerts but no route is written to the outbox as unrouted.
+    """
+    result = _run(spark, data_dir, "two_rule_digests", METRICS, rules=(VS_FIRST, VS_LAST), **(settings or {}))
+    counts = result.alerts.groupBy("metric").agg(
+        F.count_if(F.col("rule") == VS_FIRST).alias("alerts_first"), F.count_if(F.col("rule") == VS_LAST).alias("alerts_last")
+    )
+    return result.messages.join(counts, "metric").select("metric", "sender", "recipients", "subject", "alerts_first", "alerts_last", "body")
+
+
+def monthly_monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monthly routine: sync the registry, check all metrics, send the digests, then store the values.
+
+    Purchases and sales are stored only for tax ids of the synced registry,
+    headcount for every tax id. Each step replaces its own earlier attempt, so
+    a cycle that stopped anywhere can run again.
+    """
+    t = Tables(spark, data_dir)
+    sync = SyncPaths(output_dir(spark, "monthly_monitor_cycle", data_dir, "sync"))
+    registry = sync_registry(spark, t.company, t.municipality, t.federal_unit, current_registry(spark, sync, P.run_id, t.registry), sync, P.run_id)
+    result = _run(
+        spark, data_dir, "monthly_monitor_cycle", METRICS, registry=registry, persist=PERSIST_ALL, guard=True, guarded=("purchases", "sales")
+    )
+    stored = result.persisted.select("metric", "company_id", F.lit(True).alias("stored"))
+    return result.comparison.join(stored, ["metric", "company_id"], "left").select(
+        "metric", "company_id", "period", "tax_id", "value", "prev_value", "growth_prev", "status", F.coalesce("stored", F.lit(False)).alias("stored")
+    )

@@ -127,19 +127,15 @@ def late_postings(company: DataFrame, **facts: DataFrame) -> DataFrame:
     return out
 
 
-def measured_against_history(
-    fact: DataFrame, company: DataFrame, history: DataFrame, first_period: str, last_period: str
-) -> DataFrame:
-    """Each company's monthly total of a span with the baseline its own run would have used.
+def monthly_baselines(history: DataFrame, first_period: str, last_period: str) -> DataFrame:
+    """The baseline (tax_id, period, prev_value) that the run of each month of a span would have used.
 
     Month M is checked at midnight of the first day of M+1, against the last
     snapshot stamped before that. A snapshot stamped in month m is therefore
     the baseline of every month from m until the month before the tax id's
     next snapshot month; the last snapshot per (tax id, stamp month) is
     expanded over that range of months, which gives one baseline row per
-    (tax id, month) -- an as-of join rewritten as an equi-join. Columns:
-    company_id, tax_id, period, value, prev_value (rows without a baseline
-    are dropped).
+    (tax id, month) -- an as-of join rewritten as an equi-join.
     """
     first, last = F.lit(first_period).cast("date"), F.lit(last_period).cast("date")
     keyed = history.where(F.col("tax_id").isNotNull())
@@ -150,20 +146,54 @@ def measured_against_history(
     spans = per_month.select("tax_id", "s", "m", upto.alias("upto"))
     spans = spans.where((F.col("upto") >= first) & (F.col("m") <= last))
     start = F.greatest(F.col("m"), first)
-    base = spans.select(
+    return spans.select(
         "tax_id",
         F.explode(F.sequence(start, F.least(F.col("upto"), last), F.expr("INTERVAL 1 MONTH"))).alias("period"),
         F.col("s.value").alias("prev_value"),
     )
+
+
+def measured_against_history(
+    fact: DataFrame, company: DataFrame, history: DataFrame, first_period: str, last_period: str
+) -> DataFrame:
+    """Each company's monthly total of a span with the baseline its own run would have used.
+
+    Columns: company_id, tax_id, period, value, prev_value (rows without a
+    baseline are dropped).
+    """
+    first, last = F.lit(first_period).cast("date"), F.lit(last_period).cast("date")
     in_span = fact.where((F.col("doc_date") >= first) & (F.col("doc_date") < F.add_months(last, 1)))
     return (
         all_monthly_totals(in_span)
         .join(company.select("company_id", "tax_id"), "company_id")
-        .join(base, ["tax_id", "period"])
+        .join(monthly_baselines(history, first_period, last_period), ["tax_id", "period"])
         .select("company_id", "tax_id", "period", "value", "prev_value")
     )
 
 
+def restated_alerts(
+    fact: DataFrame, company: DataFrame, history: DataFrame, first_period: str, last_period: str, threshold
+) -> DataFrame:
+    """Alerts of a span that documents posted after their month's run would have changed.
+
+    One aggregation gives both sums: that of the documents known at midnight
+    of the next month's first day, and that of all. ``change`` is ``missed`` if
+    only the full sum reaches the threshold, ``withdrawn`` if only the earlier
+    one does.
+    """
+    first, last = F.lit(first_period).cast("date"), F.lit(last_period).cast("date")
+    dated = fact.where((F.col("doc_date") >= first) & (F.col("doc_date") < F.add_months(last, 1))).withColumn("period", month_start("doc_date"))
+    known = F.col("posted_ts") < F.add_months("period", 1).cast("timestamp_ntz")
+    sums = dated.groupBy("company_id", "period").agg(
+        to_decimal(F.sum(F.when(known, F.col("amount")))).alias("value_then"), to_decimal(F.sum("amount")).alias("value_now")
+    )
+    judged = sums.join(company.select("company_id", "tax_id"), "company_id").join(monthly_baselines(history, first_period, last_period), ["tax_id", "period"])
+    then, now = (reaches(value, "prev_value", threshold) for value in ("value_then", "value_now"))
+    return judged.where(then != now).select(
+        "company_id", "period", "tax_id", F.col("prev_value").alias("base"), "value_then", "value_now", F.when(now, "missed").otherwise("withdrawn").alias("change")
+    )
+
+
 def threshold_backtest(
     fact: DataFrame,
     company: DataFrame,

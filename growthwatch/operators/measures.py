@@ -165,6 +165,14 @@ def daily_sales(sale: DataFrame, company_id: int, start, end) -> DataFrame:
     )
 
 
+def documents_of(metric: str, fact: DataFrame, companies: DataFrame, start, end) -> DataFrame:
+    """The purchase entries or sale lines of ``companies`` (company_id, name) in a date range, as stored."""
+    number = "entry_id" if metric == "purchases" else "invoice_id"
+    return fact.where(in_range("doc_date", start, end)).join(companies, "company_id").select(
+        F.lit(metric).alias("metric"), "company_id", "name", "doc_date", F.col(number).alias("document_id"), "amount"
+    )
+
+
 def sales_lines(sale: DataFrame, company: DataFrame, company_id: int, start, end) -> DataFrame:
     """One company's sale lines in a date range with the company name, by date and invoice."""
     lines = sale.where((F.col("company_id") == F.lit(company_id)) & in_range("doc_date", start, end))

@@ -33,7 +33,7 @@ def digests(lines: DataFrame, run_id: str) -> DataFrame:
     """
     pieces = lines.withColumn("piece", F.floor(F.col("company_id") / COMPANY_RANGE)).groupBy("metric", "period", "piece").agg(
         F.count(F.lit(1)).alias("alerts"),
-        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY company_id ASC NULLS FIRST, rule DESC)").alias("lines"),
+        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY company_id ASC NULLS FIRST, rule)").alias("lines"),
     )
     grouped = pieces.groupBy("metric").agg(
         F.sum("alerts").alias("alerts"),

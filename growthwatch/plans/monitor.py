@@ -31,10 +31,13 @@ re-sends (replacing) its messages on replay and then stores its snapshots.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +78,10 @@ class MonitorSettings:
     ``persist``: store no rows, only alerting rows, or every measured row.
     ``seed_new``: also store companies without history. ``guard``: store only
     tax ids present in the registry.
+
+    ``thresholds`` and ``metric_rules`` replace ``threshold`` and ``rules`` for
+    single metrics. ``guarded`` names the metrics that the guard applies to; by
+    default it applies to all.
     """
 
     run_id: str
@@ -86,12 +93,28 @@ class MonitorSettings:
     persist: str = PERSIST_NONE
     seed_new: bool = True
     guard: bool = False
+    thresholds: Mapping[str, Decimal] = field(default_factory=dict)
+    metric_rules: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    guarded: tuple[str, ...] | None = None
+
+    def threshold_of_metric(self) -> Column:
+        """The threshold of each row's metric."""
+        found = F.lit(self.threshold)
+        for metric, threshold in self.thresholds.items():
+            found = F.when(F.col("metric") == F.lit(metric), F.lit(threshold)).otherwise(found)
+        return found
+
+    def rules_of_metrics(self) -> dict[str, tuple[str, ...]]:
+        return {metric: tuple(self.metric_rules.get(metric, self.rules)) for metric in self.metrics}
 
     def __post_init__(self):
         if self.notify not in NOTIFY_CHOICES:
             raise ValueError(f"notify must be one of {NOTIFY_CHOICES}, not {self.notify!r}")
         if self.persist not in PERSIST_CHOICES:
             raise ValueError(f"persist must be one of {PERSIST_CHOICES}, not {self.persist!r}")
+        unknown = ({*self.thresholds, *self.metric_rules, *(self.guarded or ())}) - {*self.metrics}
+        if unknown:
+            raise ValueError(f"settings for metrics that the run does not measure: {sorted(unknown)}")
         if not self.metrics:
             raise ValueError("a run measures at least one metric")
 
@@ -162,11 +185,14 @@ def run_monitor(
     s = settings
     counts: dict[str, int] = {}
     seen = history_before(history, s.run_ts, exclude_run=s.run_id)
-    audited = compare(measure, seen, s.threshold).withColumn("audit", audit_line())
+    threshold, rules = s.threshold_of_metric(), s.rules_of_metrics()
+    audited = compare(measure, seen, threshold).withColumn("audit", audit_line())
     comparison = _write_and_read(spark, audited, paths.table("comparison"), s.run_id, counts, "measured")
 
     per_metric = Observation(f"alerts_by_metric_{s.run_id}")
-    found_rows = alerts(comparison, s.rules, s.threshold).observe(
+    every_rule = sorted({rule for own in rules.values() for rule in own})
+    wanted = reduce(or_, [(F.col("metric") == F.lit(metric)) & F.col("rule").isin(*own) for metric, own in rules.items()])
+    found_rows = alerts(comparison, every_rule, threshold).where(wanted).observe(
         per_metric, *[F.count_if(F.col("metric") == F.lit(m)).alias(m) for m in s.metrics]
     )
     found = _write_and_read(spark, found_rows, paths.table("alerts"), s.run_id, counts, "alerts")
@@ -262,12 +288,14 @@ def snapshot_rows(comparison: DataFrame, run_ts: str) -> DataFrame:
     )
 
 
-def guard_rows(rows: DataFrame, registry: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def guard_rows(rows: DataFrame, registry: DataFrame | None, metrics: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into (accepted, rejected with reason).
 
     A NULL tax id is always rejected; with a registry, a tax id must equal one
-    of its tax ids as exact text. Accepted plus rejected rows are the input.
+    of its tax ids as exact text, for all metrics or for those given. Accepted
+    plus rejected rows are the input.
     """
+    guarded = F.lit(True) if metrics is None else F.col("metric").isin(*metrics)
     if registry is None:
         flagged = rows.withColumn(
             "reason", F.when(F.col("tax_id").isNull(), F.lit("null_tax_id")).otherwise(F.lit(None).cast("string"))
@@ -277,7 +305,7 @@ def guard_rows(rows: DataFrame, registry: DataFrame | None) -> tuple[DataFrame,
         flagged = rows.join(known, "tax_id", "left").select(
             *rows.columns,
             F.when(F.col("tax_id").isNull(), F.lit("null_tax_id"))
-            .when(F.col("_known").isNull(), F.lit("not_in_registry"))
+            .when(F.col("_known").isNull() & guarded, F.lit("not_in_registry"))
             .otherwise(F.lit(None).cast("string"))
             .alias("reason"),
         )
@@ -292,7 +320,7 @@ def _persist(spark, comparison: DataFrame, s: MonitorSettings, paths: MonitorPat
         rows = rows.where(F.col("status") == F.lit("alert"))
     if not s.seed_new:
         rows = rows.where(F.col("has_history"))
-    accepted, rejected = guard_rows(rows, registry if s.guard else None)
+    accepted, rejected = guard_rows(rows, registry if s.guard else None, s.guarded)
     rejects = _write_and_read(spark, rejected, paths.table("rejects"), s.run_id, counts, "rejected")
     new_rows = snapshot_rows(accepted, s.run_ts)
     stored = 0

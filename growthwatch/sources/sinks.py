@@ -103,7 +103,8 @@ def export_delimited(df: DataFrame, path: str, *, sep: str = ",") -> bool:
     """Write ``df`` as delimited text with one header line; skip an empty frame.
 
     Leading and trailing blanks are kept (Spark trims them by default when
-    writing CSV), NULL is written as an empty field. Returns whether anything
+    writing CSV). NULL is written as an empty field, an empty string as an
+    empty quoted one. Returns whether anything
     was written.
     """
     if df.isEmpty():
@@ -120,6 +121,10 @@ def export_delimited(df: DataFrame, path: str, *, sep: str = ",") -> bool:
     return True
 
 
+# Stands for an empty field, so that an empty quoted one is read as an empty string. No text holds it.
+EMPTY_FIELD = "\x00"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep: str = ",") -> DataFrame:
     """Read back an export written by :func:`export_delimited`."""
     return (
@@ -129,6 +134,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("nullValue", EMPTY_FIELD)
         .option("multiLine", True)
         .csv(path)
     )
