@@ -1,10 +1,14 @@
 """Class-based bigram model with Brown clusters, to score texts.
 
 The probability of a word is that of its class after the class before it,
-times that of the word in its class. Counts cover the whole corpus. The most
-frequent words are clustered by exchange: each moves to the class that gives
-neighbouring classes the most mutual information. Other words share classes by
-frequency.
+times that of the word in its class. Counts cover the whole corpus.
+
+Words are clustered by exchange in two steps. The most frequent ones start the
+classes: each moves, one at a time, to the class that gives neighbouring
+classes the most mutual information. Then all words that occur more than once
+move together, for some rounds: tasks count the classes before and after each
+word, and put it where such neighbours are likeliest. Words that occur once
+share a class.
 """
 
 from __future__ import annotations
@@ -19,10 +23,17 @@ from pyspark.sql import functions as F
 from growthwatch.llm.hashing import U64, Block, HashIndex, blocks, mix, words
 from growthwatch.session import shared_dir
 
-# Words that exchange clustering moves, their classes, and its sweeps over them.
+# Words that start the classes, the number of classes, and the sweeps over those words.
 CLUSTERED = 2048
 CLASSES = 64
 SWEEPS = 6
+# Rounds in which all recurring words move.
+ROUNDS = 2
+# Labels beyond the classes: one for each power of two of the count of words not placed yet, and one for rare words.
+ONCE, RARE = CLASSES, CLASSES + 64
+LABELS = CLASSES + 65
+# Words that one task places at a time, and neighbour counts it gathers before it sums them up.
+PLACED, GATHERED = 1 << 13, 1 << 21
 # The most frequent words, whose counts every task holds. Rarer ones are joined.
 COMMON = 1 << 20
 # Pseudo-count that classes get after a class, spread by their share of the corpus.
@@ -92,7 +103,10 @@ def exchange(pairs: np.ndarray, start: np.ndarray, movable: int, classes: int) -
 
 
 class Model:
-    """Common words with their counts and classes, and the probabilities of classes after each other."""
+    """Common words with their counts and classes, and the probabilities of classes after each other.
+
+    ``context`` labels a word for the one after it, ``label`` for the word itself.
+    """
 
     def __init__(self, common: pa.Table, total: int, distinct: int, once: int):
         order = np.argsort(-common.column("n").to_numpy(), kind="stable")
@@ -101,25 +115,29 @@ class Model:
         # Good-Turing: words never seen are as likely together as those seen once.
         self.unseen = min(max(once, 1) / max(total, 1), 0.5)
         self.index = HashIndex(self.hashes)
-        # Items of the bigram counts: clustered words, then one for each power of two of the count, and the rare words.
+        self.base = np.log10((self.n + ADDED) / self.norm)
+        # The most frequent words by themselves, then the labels of all others.
         bands = CLUSTERED + np.log2(np.maximum(self.n, 1)).astype(np.int64)
-        self.item = np.append(np.where(np.arange(len(self.n)) < CLUSTERED, np.arange(len(self.n)), bands), CLUSTERED + 64)
-        self.items = CLUSTERED + 65
+        self.context = np.append(np.where(np.arange(len(self.n)) < CLUSTERED, np.arange(len(self.n)), bands), CLUSTERED + 64)
 
-    def learn(self, pairs: np.ndarray) -> None:
+    def start(self, pairs: np.ndarray) -> None:
+        """Cluster the most frequent words by how often they follow each other."""
         start = np.append(np.arange(CLUSTERED) % CLASSES, CLASSES + np.arange(65))
-        label = exchange(pairs, start, min(CLUSTERED, len(self.n)), CLASSES)
-        self.label = label[self.item]
-        counts = np.bincount(self.label[:-1], self.n, CLASSES + 65)
-        self.rare = max(self.total - self.n.sum(), 1)
-        counts[-1] += self.total - self.n.sum()
-        between = np.zeros((CLASSES + 65,) * 2)
-        np.add.at(between, (label[:, None], label[None, :]), pairs)
-        share = counts / max(counts.sum(), 1)
+        self.context = exchange(pairs, start, min(CLUSTERED, len(self.n)), CLASSES)[self.context]
+
+    def move(self, placed: pa.Table) -> None:
+        """Take over the classes of the common words in ``placed`` (word, label)."""
+        at = self.index.find(placed.column("word").to_numpy().view(U64))
+        self.label = np.full(len(self.n) + 1, RARE)
+        self.label[at[at >= 0]] = placed.column("label").to_numpy()[at >= 0]
+
+    def learn(self, between: np.ndarray) -> None:
+        """Probabilities from how often a label follows the context of another."""
+        self.counts = np.maximum(between.sum(0), 1)
+        share = between.sum(0) / max(between.sum(), 1)
         chance = (between + SMOOTHING * share) / (between.sum(1, keepdims=True) + SMOOTHING)
         self.follows = np.log10(np.maximum(chance, 1e-300)) + np.log10(1 - self.unseen)
-        self.within = np.log10(self.n / counts[self.label[:-1]])
-        self.base = np.log10((self.n + ADDED) / self.norm)
+        self.within = np.log10(self.n / self.counts[self.label[:-1]])
 
     @property
     def norm(self) -> float:
@@ -134,8 +152,90 @@ def neighbours(items: np.ndarray, text: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
+def count_pairs(texts: DataFrame, model: Model, size: int) -> np.ndarray:
+    """How often each context of ``model`` follows each other one, as a matrix."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, pairs = shared.value, None
+        end = model.context[model.index.find(np.array([END]))][0]
+        for batch in batches:
+            pairs = np.zeros(size**2, np.int64) if pairs is None else pairs
+            for block in blocks(batch.column("text")):
+                hashes, text = tokens(block)
+                items = model.context[model.index.find(hashes)]
+                cells, n = np.unique(neighbours(items, text, end) * size + items, return_counts=True)
+                pairs[cells] += n
+        if pairs is not None:
+            cells = np.flatnonzero(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(pairs[cells])], ["cell", "n"])
+
+    found = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(size**2)
+    pairs[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return pairs.reshape(size, size)
+
+
+def place_words(texts: DataFrame, model: Model) -> DataFrame:
+    """Move every recurring word to the class whose members have the likeliest neighbours for it.
+
+    Returns word, n, label, and how ``often`` the word comes after each context in ``before``.
+    """
+    between = count_pairs(texts, model, LABELS)
+    # Of each class: the chance of labels before, then after its members.
+    beside = np.concatenate([between, between.T])[:, :CLASSES]
+    share = np.concatenate([between.sum(1), between.sum(0)])[:, None] / max(between.sum(), 1)
+    chance = np.log((beside + share + 1e-9) / (beside[:LABELS].sum(0) + 1))
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def count_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held, size = shared.value, [], 0
+        end = model.context[model.index.find(np.array([END]))][0]
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                hashes, text = tokens(block)
+                labels = model.context[model.index.find(hashes)]
+                first = np.flatnonzero(np.diff(text, prepend=-1))
+                after = np.append(labels[1:], 0)
+                after[np.append(first[1:], len(text)) - 1] = labels[first]  # the next text begins after an end
+                near = np.concatenate([neighbours(labels, text, end), LABELS + after]).astype(np.int32)
+                held.append(pa.table({"word": np.tile(hashes.view(np.int64), 2), "near": near, "n": np.ones(len(near), np.int64)}))
+                size += len(near)
+                if size > GATHERED:
+                    held = [summed(held)]
+                    size = len(held[0])
+                    if size > GATHERED // 2:
+                        yield from held[0].to_batches()
+                        held, size = [], 0
+        if held:
+            yield from summed(held).to_batches()
+
+    def choose(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("word", "ascending"), ("near", "ascending")])
+        near, n = cells.column("near").to_numpy(), cells.column("n").to_numpy()
+        words_, row = np.unique(cells.column("word").to_numpy(), return_inverse=True)
+        counts = np.zeros((len(words_), 2 * LABELS))
+        counts[row, near] = n
+        times = counts[:, :LABELS].sum(1).astype(np.int64)
+        label = np.where(times > 1, (counts @ chance).argmax(1), ONCE)
+        before = near < LABELS
+        offsets = np.append(0, np.cumsum(np.bincount(row[before], minlength=len(words_)))).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values[before])) for values in (near, n)]
+        return pa.table([pa.array(words_), pa.array(times), pa.array(label.astype(np.int32)), *lists], names=["word", "n", "label", "before", "often"])
+
+    part = F.pmod("word", F.lit(model.distinct // PLACED + 1))
+    cells = texts.mapInArrow(count_beside, "word long, near int, n long").withColumn("part", part).repartition("part")
+    whole = cells.groupBy("part", "word", "near").agg(F.sum("n").alias("n"))
+    return whole.groupBy("part").applyInArrow(choose, "word long, n long, label int, before array<int>, often array<long>").checkpoint()
+
+
+def summed(cells: list[pa.Table]) -> pa.Table:
+    found = pa.concat_tables(cells).group_by(["word", "near"]).aggregate([("n", "sum")])
+    return pa.table({"word": found.column("word"), "near": found.column("near"), "n": found.column("n_sum")})
+
+
 def fit(documents: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn from all texts of ``documents``; returns the model and the counts of all words (word, n)."""
+    """Learn from all texts of ``documents``; returns the model and all words with count and class (word, n, label)."""
     shared_dir(documents.sparkSession)
     texts = documents.select("text")
     counts = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
@@ -148,32 +248,23 @@ def fit(documents: DataFrame) -> tuple[Model, DataFrame]:
         if room < 0:
             break
         least = size
-    common = counts.where(step >= least if least is not None else F.lit(False)).toArrow()
-    model = Model(common, total, distinct, once)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, pairs = shared.value, None
-        end = model.item[model.index.find(np.array([END]))][0]
-        for batch in batches:
-            pairs = np.zeros(model.items**2, np.int32) if pairs is None else pairs
-            for block in blocks(batch.column("text")):
-                hashes, text = tokens(block)
-                items = model.item[model.index.find(hashes)]
-                cells, n = np.unique(neighbours(items, text, end) * model.items + items, return_counts=True)
-                pairs[cells] += n.astype(np.int32)
-        if pairs is not None:
-            cells = np.flatnonzero(pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(pairs[cells].astype(np.int64))], ["cell", "n"])
-
-    found = texts.mapInArrow(count_pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(model.items**2, np.float32)
-    pairs[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    model.learn(pairs.reshape(model.items, model.items))
-    return model, counts
+    is_common = F.floor(F.log("n") * 20) >= least if least is not None else F.lit(False)
+    model = Model(counts.where(is_common).toArrow(), total, distinct, once)
+    model.start(count_pairs(texts, model, CLUSTERED + 65))
+    for last in range(ROUNDS):
+        if last:
+            model.context = model.label
+        placed = place_words(texts, model)
+        model.move(placed.where(is_common).select("word", "label").toArrow())
+    follows = placed.select("label", F.explode(F.arrays_zip("before", "often")).alias("pair"))
+    between = np.zeros((LABELS, LABELS))
+    for before, label, n in follows.groupBy("pair.before", "label").agg(F.sum("pair.often")).collect():
+        between[before, label] = n
+    model.learn(between)
+    return model, placed.select("word", "n", "label")
 
 
-SCORES = "row long, doc_id long, word long, n_tokens long, n_known long, base double, score double, rare long"
+SCORES = "row long, doc_id long, word long, n_tokens long, n_known long, base double, score double, before long"
 
 
 def score(documents: DataFrame, learned_from: Column) -> DataFrame:
@@ -192,26 +283,29 @@ def score(documents: DataFrame, learned_from: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row with the sums over common words for each text, and one for each rare word in it."""
         model = shared.value
-        end = model.label[model.index.find(np.array([END]))][0]
+        end = model.context[model.index.find(np.array([END]))][0]
         for batch in batches:
             for block in blocks(batch.column("text")):
                 part = batch.slice(block.first, block.count)
                 row, doc_id = part.column("row").to_numpy(), part.column("doc_id")
                 hashes, text = tokens(block)
                 place = model.index.find(hashes)
-                label = model.label[place]
-                before = neighbours(label, text, end)
-                follows, common = model.follows[before, label], place >= 0
-                sums = [np.bincount(text[common], values[place[common]] + more[common], block.count) for values, more in ((model.base, np.zeros(len(text))), (model.within, follows))]
+                before = neighbours(model.context[place], text, end)
+                follows, common = model.follows[before, model.label[place]], place >= 0
+                sums = [np.bincount(text[common], values[place[common]] + more[common], block.count).astype(float) for values, more in ((model.base, np.zeros(len(text))), (model.within, follows))]
                 known = np.bincount(text[common], minlength=block.count)
-                yield scores(row, doc_id, mix(row.view(U64)), np.bincount(text, minlength=block.count), known, *sums, np.zeros(block.count))
+                yield scores(row, doc_id, mix(row.view(U64)), np.bincount(text, minlength=block.count), known, *sums, np.full(block.count, -1))
                 rare = ~common
                 nothing = np.zeros(int(rare.sum()))
-                yield scores(row[text[rare]], pa.nulls(len(nothing), pa.int64()), hashes[rare], nothing, nothing, nothing, follows[rare], nothing + 1)
+                yield scores(row[text[rare]], pa.nulls(len(nothing), pa.int64()), hashes[rare], nothing, nothing, nothing, nothing, before[rare])
 
     keyed = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    # Rare words find their class, and with it their chance after the word before, in tables.
+    before, label = (places.ravel() for places in np.indices(model.follows.shape))
+    chances = pa.table({"before": before, "label": label.astype(np.int32), "chance": (model.follows - np.log10(model.counts)).ravel()})
     found = keyed.mapInArrow(run, SCORES).join(counts, "word", "left")
-    is_rare, seen = F.col("rare") == 1, F.col("n").isNotNull()
+    found = found.join(F.broadcast(documents.sparkSession.createDataFrame(chances)), ["before", "label"], "left")
+    is_rare, seen = F.col("before") >= 0, F.col("n").isNotNull()
     return (
         found.groupBy("row")
         .agg(
@@ -220,13 +314,13 @@ def score(documents: DataFrame, learned_from: Column) -> DataFrame:
             F.sum(F.when(is_rare, seen.cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
             F.lit(model.total).cast("long").alias("train_tokens"),
             F.sum(F.when(is_rare, F.log10((F.coalesce("n", F.lit(0)) + ADDED) / model.norm)).otherwise(F.col("base"))).alias("base_score"),
-            F.sum(F.when(is_rare & seen, F.col("score") + F.log10(F.col("n") / float(model.rare))).when(is_rare, F.lit(float(np.log10(model.unseen)))).otherwise(F.col("score"))).alias("score"),
+            F.sum(F.when(is_rare & seen, F.col("chance") + F.log10("n")).when(is_rare, F.lit(float(np.log10(model.unseen)))).otherwise(F.col("score"))).alias("score"),
         )
         .drop("row")
     )
 
 
-def scores(row, doc_id, word, n_tokens, n_known, base, score, rare) -> pa.RecordBatch:
+def scores(row, doc_id, word, n_tokens, n_known, base, score, before) -> pa.RecordBatch:
     whole = [pa.array(values.astype(np.int64)) for values in (n_tokens, n_known)]
-    columns = [pa.array(row), doc_id, pa.array(word.view(np.int64)), *whole, pa.array(base), pa.array(score), pa.array(rare.astype(np.int64))]
+    columns = [pa.array(row), doc_id, pa.array(word.view(np.int64)), *whole, pa.array(base), pa.array(score), pa.array(before.astype(np.int64))]
     return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in SCORES.split(", ")])
