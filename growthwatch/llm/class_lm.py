@@ -13,15 +13,17 @@ share a class.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthwatch.llm.hashing import U64, Block, HashIndex, blocks, mix, words
-from growthwatch.session import shared_dir
+from growthwatch.session import job_dir
 
 # Words that start the classes, the number of classes, and the sweeps over those words.
 CLUSTERED = 2048
@@ -30,8 +32,11 @@ SWEEPS = 6
 # Rounds in which all recurring words move.
 ROUNDS = 2
 # Labels beyond the classes: one for each power of two of the count of words not placed yet, and one for rare words.
-ONCE, RARE = CLASSES, CLASSES + 64
-LABELS = CLASSES + 65
+BANDS = 62
+ONCE, RARE = CLASSES, CLASSES + BANDS
+LABELS = CLASSES + BANDS + 1
+# One count of a word beside a label: the label before it, or LABELS + the label after it, which fits a byte.
+CELL = np.dtype([("near", "u1"), ("n", "<u4")])
 # Words that one task places at a time, and neighbour counts it gathers before it sums them up.
 PLACED, GATHERED = 1 << 13, 1 << 21
 # The most frequent words, whose counts every task holds. Rarer ones are joined.
@@ -110,25 +115,25 @@ class Model:
 
     def __init__(self, common: pa.Table, total: int, distinct: int, once: int):
         order = np.argsort(-common.column("n").to_numpy(), kind="stable")
-        self.hashes, self.n = common.column("word").to_numpy()[order].view(U64), common.column("n").to_numpy()[order]
+        self.n = common.column("n").to_numpy()[order]
         self.total, self.distinct = total, distinct
         # Good-Turing: words never seen are as likely together as those seen once.
         self.unseen = min(max(once, 1) / max(total, 1), 0.5)
-        self.index = HashIndex(self.hashes)
+        self.index = HashIndex(common.column("word").to_numpy()[order].view(U64))
         self.base = np.log10((self.n + ADDED) / self.norm)
         # The most frequent words by themselves, then the labels of all others.
         bands = CLUSTERED + np.log2(np.maximum(self.n, 1)).astype(np.int64)
-        self.context = np.append(np.where(np.arange(len(self.n)) < CLUSTERED, np.arange(len(self.n)), bands), CLUSTERED + 64)
+        self.context = np.append(np.where(np.arange(len(self.n)) < CLUSTERED, np.arange(len(self.n)), bands), CLUSTERED + BANDS)
 
     def start(self, pairs: np.ndarray) -> None:
         """Cluster the most frequent words by how often they follow each other."""
-        start = np.append(np.arange(CLUSTERED) % CLASSES, CLASSES + np.arange(65))
-        self.context = exchange(pairs, start, min(CLUSTERED, len(self.n)), CLASSES)[self.context]
+        start = np.append(np.arange(CLUSTERED) % CLASSES, CLASSES + np.arange(BANDS + 1))
+        self.context = exchange(pairs, start, min(CLUSTERED, len(self.n)), CLASSES)[self.context].astype(np.int16)
 
     def move(self, placed: pa.Table) -> None:
         """Take over the classes of the common words in ``placed`` (word, label)."""
         at = self.index.find(placed.column("word").to_numpy().view(U64))
-        self.label = np.full(len(self.n) + 1, RARE)
+        self.label = np.full(len(self.n) + 1, RARE, np.int16)
         self.label[at[at >= 0]] = placed.column("label").to_numpy()[at >= 0]
 
     def learn(self, between: np.ndarray) -> None:
@@ -154,16 +159,16 @@ def neighbours(items: np.ndarray, text: np.ndarray, end: int) -> np.ndarray:
 
 def count_pairs(texts: DataFrame, model: Model, size: int) -> np.ndarray:
     """How often each context of ``model`` follows each other one, as a matrix."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast((model.index, model.context))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, pairs = shared.value, None
-        end = model.context[model.index.find(np.array([END]))][0]
+        (index, context), pairs = shared.value, None
+        end = context[index.find(np.array([END]))][0]
         for batch in batches:
             pairs = np.zeros(size**2, np.int64) if pairs is None else pairs
             for block in blocks(batch.column("text")):
                 hashes, text = tokens(block)
-                items = model.context[model.index.find(hashes)]
+                items = context[index.find(hashes)].astype(np.int64)
                 cells, n = np.unique(neighbours(items, text, end) * size + items, return_counts=True)
                 pairs[cells] += n
         if pairs is not None:
@@ -171,74 +176,124 @@ def count_pairs(texts: DataFrame, model: Model, size: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(pairs[cells])], ["cell", "n"])
 
     found = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     pairs = np.zeros(size**2)
     pairs[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return pairs.reshape(size, size)
 
 
-def place_words(texts: DataFrame, model: Model) -> DataFrame:
+def place_words(texts: DataFrame, model: Model, *columns: str) -> DataFrame:
     """Move every recurring word to the class whose members have the likeliest neighbours for it.
 
-    Returns word, n, label, and how ``often`` the word comes after each context in ``before``.
+    Returns ``columns`` out of word, n, label, and how ``often`` the word comes after each context in ``before``.
     """
     between = count_pairs(texts, model, LABELS)
     # Of each class: the chance of labels before, then after its members.
     beside = np.concatenate([between, between.T])[:, :CLASSES]
     share = np.concatenate([between.sum(1), between.sum(0)])[:, None] / max(between.sum(), 1)
     chance = np.log((beside + share + 1e-9) / (beside[:LABELS].sum(0) + 1))
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast((model.index, model.context))
 
     def count_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, held, size = shared.value, [], 0
-        end = model.context[model.index.find(np.array([END]))][0]
+        (index, context), held, size = shared.value, [], 0
+        end = context[index.find(np.array([END]))][0]
         for batch in batches:
             for block in blocks(batch.column("text")):
                 hashes, text = tokens(block)
-                labels = model.context[model.index.find(hashes)]
+                labels = context[index.find(hashes)]
                 first = np.flatnonzero(np.diff(text, prepend=-1))
                 after = np.append(labels[1:], 0)
                 after[np.append(first[1:], len(text)) - 1] = labels[first]  # the next text begins after an end
-                near = np.concatenate([neighbours(labels, text, end), LABELS + after]).astype(np.int32)
-                held.append(pa.table({"word": np.tile(hashes.view(np.int64), 2), "near": near, "n": np.ones(len(near), np.int64)}))
+                moves = labels != ONCE  # the others only need what comes before them
+                near = np.concatenate([neighbours(labels, text, end), LABELS + after[moves]]).astype(np.uint8)
+                held.append(pa.table({"word": np.concatenate([hashes, hashes[moves]]).view(np.int64), "near": near, "n": np.ones(len(near), np.uint32)}))
                 size += len(near)
                 if size > GATHERED:
                     held = [summed(held)]
                     size = len(held[0])
                     if size > GATHERED // 2:
-                        yield from held[0].to_batches()
+                        yield from packed(held[0])
                         held, size = [], 0
         if held:
-            yield from summed(held).to_batches()
-
-    def choose(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("word", "ascending"), ("near", "ascending")])
-        near, n = cells.column("near").to_numpy(), cells.column("n").to_numpy()
-        words_, row = np.unique(cells.column("word").to_numpy(), return_inverse=True)
-        counts = np.zeros((len(words_), 2 * LABELS))
-        counts[row, near] = n
-        times = counts[:, :LABELS].sum(1).astype(np.int64)
-        label = np.where(times > 1, (counts @ chance).argmax(1), ONCE)
-        before = near < LABELS
-        offsets = np.append(0, np.cumsum(np.bincount(row[before], minlength=len(words_)))).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(values[before])) for values in (near, n)]
-        return pa.table([pa.array(words_), pa.array(times), pa.array(label.astype(np.int32)), *lists], names=["word", "n", "label", "before", "often"])
-
-    part = F.pmod("word", F.lit(model.distinct // PLACED + 1))
-    cells = texts.mapInArrow(count_beside, "word long, near int, n long").withColumn("part", part).repartition("part")
-    whole = cells.groupBy("part", "word", "near").agg(F.sum("n").alias("n"))
-    return whole.groupBy("part").applyInArrow(choose, "word long, n long, label int, before array<int>, often array<long>").checkpoint()
+            yield from packed(summed(held))
+        del held
+        pa.default_memory_pool().release_unused()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Choose classes for words that arrive in order."""
+        held, size = [], 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            held.append(unpacked(batch))
+            size += len(held[-1])
+            if size > GATHERED:
+                cells = summed(held)
+                goes_on = pc.equal(cells.column("word"), batch.column("word")[-1])
+                yield from choose(cells.filter(pc.invert(goes_on)))
+                held = [cells.filter(goes_on)]
+                size = len(held[0])
+        if held:
+            yield from choose(summed(held))
+
+    def choose(cells: pa.Table) -> Iterator[pa.RecordBatch]:
+        word, near, n = (cells.column(name).to_numpy() for name in ("word", "near", "n"))
+        starts = np.flatnonzero(np.diff(word, prepend=word[:1] - 1))
+        for first in range(0, len(starts), PLACED):
+            own = starts[first : first + PLACED]
+            part = slice(own[0], starts[first + PLACED] if first + PLACED < len(starts) else len(word))
+            row = np.repeat(np.arange(len(own)), np.diff(np.append(own, part.stop)))
+            counts = np.zeros((len(own), 2 * LABELS))
+            counts[row, near[part]] = n[part]
+            times = counts[:, :LABELS].sum(1).astype(np.int64)
+            label = np.where(times > 1, (counts @ chance).argmax(1), ONCE).astype(np.int32)
+            before = near[part] < LABELS
+            offsets = np.append(0, np.cumsum(np.bincount(row[before], minlength=len(own)))).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values[part][before])) for values in (near.astype(np.int32), n)]
+            yield pa.RecordBatch.from_arrays([pa.array(word[own]), pa.array(times), pa.array(label), *lists], ["word", "n", "label", "before", "often"])
+
+    cells = texts.mapInArrow(count_beside, "word long, cells binary").repartition("word").sortWithinPartitions("word")
+    placed = stored(cells.mapInArrow(place, "word long, n long, label int, before array<int>, often array<long>").select(*columns))
+    shared.destroy()
+    return placed
 
 
 def summed(cells: list[pa.Table]) -> pa.Table:
-    found = pa.concat_tables(cells).group_by(["word", "near"]).aggregate([("n", "sum")])
-    return pa.table({"word": found.column("word"), "near": found.column("near"), "n": found.column("n_sum")})
+    """The counts added up, in order of words and labels."""
+    found = pa.concat_tables(cells, promote_options="permissive").group_by(["word", "near"]).aggregate([("n", "sum")]).sort_by([("word", "ascending"), ("near", "ascending")])
+    return pa.table({"word": found.column("word"), "near": found.column("near"), "n": found.column("n_sum").cast(pa.int64())})
+
+
+def packed(cells: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row for each word, with its counts as bytes."""
+    word = cells.column("word").to_numpy()
+    data = np.empty(len(word), CELL)
+    data["near"], data["n"] = cells.column("near").to_numpy(), cells.column("n").to_numpy()
+    starts = np.flatnonzero(np.diff(word, prepend=word[:1] - 1))
+    ends = (np.append(starts, len(word)) * CELL.itemsize).astype(np.int32)
+    values = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    yield from pa.table({"word": word[starts], "cells": values}).to_batches(max_chunksize=1 << 16)
+
+
+def unpacked(batch: pa.RecordBatch) -> pa.Table:
+    cells = batch.column("cells")
+    sizes = pc.binary_length(cells).to_numpy() // CELL.itemsize
+    data = np.frombuffer(b"".join(cells.to_pylist()), CELL)
+    word = np.repeat(batch.column("word").to_numpy(), sizes)
+    return pa.table({"word": word, "near": np.ascontiguousarray(data["near"]), "n": np.ascontiguousarray(data["n"])})
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder and read back; smaller there than a checkpoint."""
+    path = job_dir(table.sparkSession, "language_model", uuid.uuid4().hex)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def fit(documents: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from all texts of ``documents``; returns the model and all words with count and class (word, n, label)."""
-    shared_dir(documents.sparkSession)
     texts = documents.select("text")
-    counts = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    counts = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     # Counts in steps of about 5%: from which one on at most COMMON words remain.
     step = F.floor(F.log("n") * 20)
@@ -250,11 +305,12 @@ def fit(documents: DataFrame) -> tuple[Model, DataFrame]:
         least = size
     is_common = F.floor(F.log("n") * 20) >= least if least is not None else F.lit(False)
     model = Model(counts.where(is_common).toArrow(), total, distinct, once)
-    model.start(count_pairs(texts, model, CLUSTERED + 65))
-    for last in range(ROUNDS):
-        if last:
+    model.start(count_pairs(texts, model, CLUSTERED + BANDS + 1))
+    for turn in range(ROUNDS):
+        if turn:
             model.context = model.label
-        placed = place_words(texts, model)
+        beside = ("before", "often") if turn == ROUNDS - 1 else ()
+        placed = place_words(texts, model, "word", "n", "label", *beside)
         model.move(placed.where(is_common).select("word", "label").toArrow())
     follows = placed.select("label", F.explode(F.arrays_zip("before", "often")).alias("pair"))
     between = np.zeros((LABELS, LABELS))
