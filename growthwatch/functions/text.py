@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from growthwatch.functions.growth import percent_text
 
-# Titles of the alert messages, one per monitored metric.
+# Titles of the alert messages, by what they report.
 METRIC_TITLES = {
     "headcount": "Empregados: empresas que atingiram o limite de crescimento",
     "purchases": "Entradas (compras): empresas que atingiram o limite de crescimento",
     "sales": "Saídas (vendas): empresas que atingiram o limite de crescimento",
+    "revenue_band": "Vendas de doze meses: empresas que ultrapassaram um limite anual",
 }
 # The rule that compares with the first snapshot, and what stands after its percentages.
 FIRST_RULE = "vs_first"

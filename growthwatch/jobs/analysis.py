@@ -5,15 +5,21 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from growthwatch.jobs.params import NOVEMBER_2026, Tables
-from growthwatch.operators import analytics, sketches
+from growthwatch.jobs.params import NOVEMBER_2026, Tables, paths_for
+from growthwatch.operators import analytics, audits, sketches
 from growthwatch.operators.compare import compare
 from growthwatch.operators.history import as_history, history_before
+from growthwatch.operators.reports import address, alert_rows, digests
+from growthwatch.plans.monitor import write_outbox
+from growthwatch.sources.sinks import computed_once
 
 P = NOVEMBER_2026
 # Months the threshold backtest replays, and the thresholds it compares.
 BACKTEST_FIRST, BACKTEST_LAST = "2024-02-01", "2026-11-01"
+# Yearly sales that tax regimes set limits at.
+REVENUE_LIMITS = (Decimal("81000.00"), Decimal("360000.00"), Decimal("4800000.00"))
 BACKTEST_THRESHOLDS = (Decimal("0.10"), Decimal("0.20"), Decimal("0.30"), Decimal("0.50"))
 
 
@@ -97,3 +103,22 @@ def restated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase alerts of 2024-02 to 2026-11 that late-posted documents would have changed."""
     t = Tables(spark, data_dir)
     return analytics.restated_alerts(t.purchase, t.company, t.snapshot.where("metric = 'purchases'"), BACKTEST_FIRST, BACKTEST_LAST, P.threshold)
+
+
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored purchases and sales snapshots beside the documents they should sum up."""
+    t = Tables(spark, data_dir)
+    return audits.reconcile_history(history_before(t.snapshot, P.run_ts), t.company, purchases=t.purchase, sales=t.sale)
+
+
+def revenue_band_watch(spark: SparkSession, data_dir: str, limits=REVENUE_LIMITS, first: str = "2025-01-01", last: str = "2026-11-01") -> DataFrame:
+    """Yearly limits that each company's sales of twelve months exceed, by month.
+
+    Companies that exceed another limit in the last month are listed in one
+    message to the sales route; without any there is no message.
+    """
+    t = Tables(spark, data_dir)
+    bands = computed_once(audits.revenue_bands(t.sale, t.company, limits, first, last))
+    message = digests(alert_rows(audits.band_rises(bands, t.company, last)), last[:7]).withColumn("metric", F.lit("sales"))
+    write_outbox(spark, address(message, t.alert_route), paths_for(spark, "revenue_band_watch", data_dir).table("outbox"), last[:7], {})
+    return bands.drop("prev_sales")

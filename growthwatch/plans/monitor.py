@@ -252,10 +252,10 @@ def _notify(
         messages = digests(lines, s.run_id)
     if routes is None:
         return _write_and_read(spark, messages, paths.table("outbox"), s.run_id, counts, "messages")
-    return _write_outbox(spark, address(messages, routes), paths.table("outbox"), s.run_id, counts)
+    return write_outbox(spark, address(messages, routes), paths.table("outbox"), s.run_id, counts)
 
 
-def _write_outbox(spark, messages: DataFrame, base: str, run_id: str, counts: dict) -> DataFrame:
+def write_outbox(spark, messages: DataFrame, base: str, run_id: str, counts: dict) -> DataFrame:
     """Write a run's messages in one job, partitioned by delivery status; return the sent ones.
 
     The run's folder is replaced as a whole, so a replay cannot keep a status
