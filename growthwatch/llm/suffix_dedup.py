@@ -11,32 +11,41 @@ extension of two suffixes is found by binary search on prefix hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from growthwatch.llm.groups import whole_groups
-from growthwatch.llm.hashing import U64, Block, PrefixHash, blocks, mix
+from growthwatch.llm.hashing import BLOCK_BYTES, U64, Block, PrefixHash, blocks, mix
 from growthwatch.session import shared_dir
 
 LENGTH = 100
 GRAM = 32
 LOW_BITS = U64(0xFFFFFFFF)
-# Texts in which equal surroundings are merged before they are shuffled.
+# Texts that are handled at once; equal surroundings in them are merged before they are shuffled.
 MERGED_BYTES = 1 << 21
 
 ANCHORS = "gram long, context long, doc long, part short, low int, high int, at short"
 FIELDS = ["gram", "context", "doc", "part", "low", "high", "at"]
 
 
+def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about MERGED_BYTES of text."""
+    for batch in batches:
+        for block in blocks(batch.column("text"), MERGED_BYTES):
+            yield batch.slice(block.first, block.count)
+
+
 def anchors(block: Block) -> tuple[np.ndarray, ...]:
     """For each anchor of a block: its place, the first and last passage that has it, and hashes of its string and of those passages."""
     n = len(block.data)
     if n < LENGTH:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, U64),) * 2
     prefix = PrefixHash(block.data)
     grams = prefix.every(GRAM)
     # Hash and place in one number: the minimum is the first smallest one.
@@ -57,22 +66,25 @@ def anchors(block: Block) -> tuple[np.ndarray, ...]:
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors with their surroundings. Of equal ones in a block only the first goes on; the others are removed text (null gram)."""
-    for batch in batches:
-        for block in blocks(batch.column("text"), MERGED_BYTES):
+    """Anchors with their surroundings. Of equal ones in a batch only the first goes on; the others are removed text (null gram)."""
+    for batch in smaller(batches):
+        found = []
+        # Hashes take many times the memory of their text, so they are made for less of it at once.
+        for block in blocks(batch.column("text")):
             at, low, high, gram, context = anchors(block)
-            part = batch.slice(block.first, block.count)
-            docs, parts = part.column("doc").to_numpy(), part.column("part").to_numpy()
             text = np.searchsorted(block.offsets, low, "right") - 1
             start = block.offsets[text]
-            order = np.lexsort((low - start, parts[text], docs[text], context, gram))
-            text, low, high, at, gram, context = text[order], (low - start)[order], (high + LENGTH - start)[order], (at - low)[order], gram[order], context[order]
-            first = firsts(gram, context)
-            same = (docs[text] == docs[text][first]) & (parts[text] == parts[text][first]) & (low == low[first])
-            alone, again = first == np.arange(len(first)), ~same
-            spans = merged(text[again], low[again], high[again])
-            yield rows(gram[alone], context[alone], docs[text[alone]], parts[text[alone]], low[alone], high[alone], at[alone])
-            yield rows(None, None, docs[spans[0]], parts[spans[0]], spans[1], spans[2], np.zeros(len(spans[0])))
+            found.append((text + block.first, low - start, high + LENGTH - start, at - low, gram, context))
+        text, low, high, at, gram, context = (np.concatenate(column) for column in zip(*found, strict=True))
+        docs, parts = batch.column("doc").to_numpy(), batch.column("part").to_numpy()
+        order = np.lexsort((low, parts[text], docs[text], context, gram))
+        text, low, high, at, gram, context = (column[order] for column in (text, low, high, at, gram, context))
+        first = firsts(gram, context)
+        same = (docs[text] == docs[text][first]) & (parts[text] == parts[text][first]) & (low == low[first])
+        alone, again = first == np.arange(len(first)), ~same
+        spans = merged(text[again], low[again], high[again])
+        yield rows(gram[alone], context[alone], docs[text[alone]], parts[text[alone]], low[alone], high[alone], at[alone])
+        yield rows(None, None, docs[spans[0]], parts[spans[0]], spans[1], spans[2], np.zeros(len(spans[0])))
 
 
 def rows(gram, context, doc, part, low, high, at) -> pa.RecordBatch:
@@ -190,9 +202,19 @@ def recurring(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(again)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Surroundings sorted by gram, in tables of about BLOCK_BYTES that never cut a gram's."""
+    for table in whole_groups(batches, "gram"):
+        ends = np.append(np.flatnonzero(np.diff(table.column("gram").to_numpy())) + 1, table.num_rows)
+        filled = np.cumsum(pc.binary_length(table.column("bytes")).to_numpy().astype(np.int64))[ends - 1]
+        stops = ends[np.append(np.flatnonzero(np.diff(filled // BLOCK_BYTES)), len(ends) - 1)].tolist()
+        for start, stop in pairwise([0, *stops]):
+            yield table.slice(start, stop - start)
+
+
 def sort_differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of surroundings that share an anchor; a passage equal to an earlier one is removed text."""
-    for table in whole_groups(batches, "gram"):
+    for table in portions(batches):
         gram, doc, part, low, at = (table.column(name).to_numpy() for name in ("gram", "doc", "part", "low", "at"))
         pieces = table.column("bytes").to_pylist()
         sizes = np.array([len(piece) for piece in pieces])
@@ -216,7 +238,7 @@ def sort_differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         same[1:] = (segment[1:] == segment[:-1]) & (suffixes.common(order[1:], order[:-1]) == LENGTH)
         # Hashes can collide, so the bytes decide.
         again = np.flatnonzero(same)
-        for chunk in np.array_split(again, len(again) // 100_000 + 1):
+        for chunk in np.array_split(again, len(again) // 10_000 + 1):
             mine, theirs = (starts[order[chunk - k]][:, None] + np.arange(LENGTH) for k in (0, 1))
             same[chunk] = (data[mine] == data[theirs]).all(axis=1)
         removed = order[same]
@@ -230,7 +252,7 @@ def spans_of(column: pa.Array, row: int) -> np.ndarray:
 
 
 def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in smaller(batches):
         texts, places = batch.column("text").cast(pa.binary()), batch.column("places")
         found = []
         for row in range(batch.num_rows):
@@ -276,7 +298,7 @@ def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     joined = keyed.join(removed, ["doc", "part"], "left").select("text", "others", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches):
             kept, sizes, runs = [], [], []
             for row, value in enumerate(batch.column("text").cast(pa.binary())):
                 data = value.as_py() or b""

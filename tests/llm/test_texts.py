@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,32 @@ def test_unlike_texts_stay_whatever_their_ids(spark, scratch):
     assert sorted(row.text for row in corpus_pipeline.drop_benchmark_leaks(spark, leaking, scratch).collect()) == sorted(text for _, text in clean)
 
 
+def test_sorting_many_small_groups_takes_little_memory():
+    same = [sentence(seed, 60).encode()[:250] for seed in range(5000)]
+    rows = [(gram, doc, 0, 0, 100, b"%04d" % (gram + doc) + piece) for gram, piece in enumerate(same) for doc in (1, 2)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), suffix_dedup.BYTES, strict=True)], schema=suffix_dedup.BYTES)
+    tracemalloc.start()
+    found = pa.Table.from_batches(suffix_dedup.sort_differing(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.select(["doc", "low", "high"]).to_pylist() == [{"doc": 2, "low": 4, "high": 4 + len(piece)} for piece in same]
+    assert peak < 150e6
+
+
+def test_anchors_of_many_texts_take_little_memory():
+    # The last text is too short for an anchor and comes alone in its block.
+    texts = [*(sentence(seed, 2000) for seed in range(150)), sentence(0, 80_000), "short"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array([0] * len(texts), pa.int16()), pa.array(texts)], ["doc", "part", "text"])
+    tracemalloc.start()
+    found = pa.Table.from_batches(suffix_dedup.find_anchors(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    single = pa.Table.from_batches(found for row in range(len(texts)) for found in suffix_dedup.find_anchors(iter([batch.slice(row, 1)])))
+    known = found.filter(found.column("gram").is_valid()).select(["gram", "context"]).to_pylist()
+    assert {tuple(row.values()) for row in known} == {tuple(row.values()) for row in single.filter(single.column("gram").is_valid()).select(["gram", "context"]).to_pylist()}
+    assert peak < 60e6
+
+
 def test_repeats_equal_brute_force(documents, texts):
     expected, seen = {}, set()
     for number, text, *_ in sorted({row for row in texts if row[0] is not None}, key=lambda row: row[0]):
